@@ -84,8 +84,8 @@ def visit_date(c: str | Column) -> Column:
     """Visit date from trimmed YYYY-MM-DD or DD/MM/YYYY text; null otherwise."""
     t = trim_spaces(c)
     return (
-        F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-        .when(t.rlike(DMY_DATE_PATTERN), F.try_to_date(t, F.lit("dd/MM/yyyy")))
+        F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+        .when(t.rlike(DMY_DATE_PATTERN), F.try_to_date(t, "dd/MM/yyyy"))
     )
 
 

@@ -79,7 +79,8 @@ def load_cohort(
 
     ``rows`` holds id_registro, the typed fields in ``fields`` order, then the
     raw columns named in ``keep`` unchanged. ``quarantine`` holds id_registro,
-    recibido, the first malformed field, its raw text and the malformed count.
+    recibido, the first malformed field, its raw text, the malformed count
+    and the ``keep`` columns.
     Repeated raw rows stay repeated in both.
     """
     complete = complete_cases(raw, fields)
@@ -94,6 +95,7 @@ def load_cohort(
         name.alias("bad_field"),
         value.alias("bad_value"),
         bad.alias("bad_fields"),
+        *[F.col(k) for k in keep if k not in (RECORD_ID, "recibido")],
     )
     return Cohort(rows, quarantine)
 

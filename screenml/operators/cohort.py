@@ -91,7 +91,8 @@ def load_cohort(
     name, value = first_malformed(fields)
     quarantine = complete.where(bad > 0).select(
         F.col(RECORD_ID),
-        F.col("recibido"),
+        (F.col("recibido") if "recibido" in raw.columns
+         else F.lit(None).cast("timestamp")).alias("recibido"),
         name.alias("bad_field"),
         value.alias("bad_value"),
         bad.alias("bad_fields"),

@@ -53,11 +53,14 @@ def random_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.2, 0.1),
     and the split is reproducible for the same data and layout when seeded.
     """
     total = float(sum(weights))
-    u = F.rand(seed) if seed is not None else F.rand()
+    # One uniform draw per row, stored first: each branch of a CASE would
+    # otherwise draw its own number and skew the shares.
+    drawn = df.withColumn("_u", F.rand(seed) if seed is not None else F.rand())
+    u = F.col("_u")
     cum = 0.0
     expr = None
     for name, w in zip(SPLITS[: len(weights) - 1], weights[:-1]):
         cum += w / total
         expr = F.when(u < cum, F.lit(name)) if expr is None else expr.when(u < cum, F.lit(name))
     expr = expr.otherwise(F.lit(SPLITS[len(weights) - 1]))
-    return df.withColumn("split", expr)
+    return drawn.withColumn("split", expr).drop("_u")

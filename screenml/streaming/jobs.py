@@ -63,7 +63,12 @@ def _earliest_copy(memory_days: int):
 
     State holds the earliest ``recibido`` emitted so far (epoch micros). A row
     is emitted when it is the first copy seen or earlier than the state; the
-    state expires ``memory_days`` after that copy in event time.
+    state expires ``memory_days`` of arrival time after the last emitted copy.
+    The watermark follows arrival time, not ``recibido``, so no copy is ever
+    dropped as late whatever the order copies arrive in. The state
+    only suppresses repeated output: the final table keeps the earliest
+    emitted copy per id, so even a copy arriving after its state expired
+    cannot change the result.
     """
     memory_ms = memory_days * 86_400_000
 
@@ -85,19 +90,19 @@ def _earliest_copy(memory_days: int):
         if state.exists and state.get[0] <= micros:
             return
         state.update((micros,))
-        state.setTimeoutTimestamp(micros // 1000 + memory_ms)
+        state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + memory_ms)
         yield best[list(RAW_COLUMNS)]
 
     return fn
 
 
 def stream_dedupe_screenings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             memory_days: int = 60, lateness: str = "2 days") -> DataFrame:
+                             memory_days: int = 60) -> DataFrame:
     """Earliest received copy per record id, whatever order copies arrive in."""
     out = _out(spark, "stream_dedupe_screenings", out_dir)
     source = read_stream(spark, data_dir, "screenings", T.RAW_SCHEMA)
-    kept = (source.withWatermark("recibido", lateness)
-            .groupBy(RECORD_ID)
+    arrived = source.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", "0 seconds")
+    kept = (arrived.groupBy(RECORD_ID)
             .applyInPandasWithState(_earliest_copy(memory_days), T.RAW_SCHEMA, "best long",
                                     "append", GroupStateTimeout.EventTimeTimeout))
     run_until_caught_up(kept, lambda b, i: write_batch(b, f"{out}/emitted", i),

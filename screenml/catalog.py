@@ -63,6 +63,7 @@ JOBS = {
     "feature_summary_stats": report_jobs.feature_summary_stats,
     "htadm_leakage_check": report_jobs.htadm_leakage_check,
     "cohort_attrition": report_jobs.cohort_attrition,
+    "approx_glucose_quantiles_by_site": report_jobs.approx_glucose_quantiles_by_site,
     "raw_field_profile": raw_jobs.raw_field_profile,
     "approx_distinct_per_field": raw_jobs.approx_distinct_per_field,
     "codebook_coverage": raw_jobs.codebook_coverage,

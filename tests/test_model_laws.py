@@ -151,3 +151,28 @@ def test_random_split_shares(spark, sf01):
     again = M.random_three_way_split(spark, sf01)
     assert df.exceptAll(again).count() == 0
     assert df.select(F.col("split")).distinct().count() == 3
+
+
+def test_approximate_reports_within_tolerance(spark, sf01):
+    from screenml.plans import raw_jobs, report_jobs
+
+    exact = {r["position"]: r["distinct_values"] for r in raw_jobs.raw_field_profile(spark, sf01).collect()}
+    for r in raw_jobs.approx_distinct_per_field(spark, sf01).collect():
+        true = exact[r["position"]]
+        if true < 100:
+            assert r["approx_distinct"] == true
+        else:
+            assert abs(r["approx_distinct"] - true) <= 0.05 * true
+    records = report_jobs.distinct_core_records(spark, sf01)
+    sites = {r["sede"] for r in spark.read.parquet(f"{sf01}/care_sites.parquet").select("sede").collect()}
+    values = {}
+    for r in records.select("sede", "GLICEMIA").collect():
+        key = (r["sede"] or "").strip(" ").upper()
+        values.setdefault(key if key in sites else None, []).append(r["GLICEMIA"])
+    for r in report_jobs.approx_glucose_quantiles_by_site(spark, sf01).collect():
+        vals = values[r["sede"]]
+        assert r["records"] == len(vals)
+        for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"), (0.95, "q95")):
+            v = r[name]
+            assert sum(x < v for x in vals) <= (p + 0.01) * len(vals)
+            assert sum(x <= v for x in vals) >= (p - 0.01) * len(vals)

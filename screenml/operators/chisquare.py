@@ -46,7 +46,7 @@ def chi_square_tests(long: DataFrame, key: str = "slot") -> DataFrame:
     return out.withColumn("p_value", p_value_column("statistic", "dof"))
 
 
-def rank_by_p_value(tests: DataFrame, k: int, key: str = "slot") -> Column:
+def rank_by_p_value(k: int, key: str = "slot") -> Column:
     """True for the ``k`` smallest p-values, ties (zeros included) to the lower key.
 
     The window runs over the per-feature test table, one row per feature.

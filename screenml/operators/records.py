@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenml.functions.columns import clean_site, visit_date
 from screenml.schema import RECORD_ID
 
 
@@ -19,21 +18,3 @@ def first_received(df: DataFrame, key: str = RECORD_ID, order: str = "recibido")
     others = [c for c in df.columns if c != key]
     best = F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_best")
     return df.groupBy(key).agg(best).select(key, "_best.*").select(*df.columns)
-
-
-def with_visit_date(df: DataFrame, column: str = "fecha_consulta", alias: str = "visit_date") -> DataFrame:
-    return df.withColumn(alias, visit_date(column))
-
-
-def match_sites(counts: DataFrame, sites: DataFrame, site_col: str = "site") -> DataFrame:
-    """Left join of per-site rows to the site register on the exact code.
-
-    ``counts`` should already be aggregated per cleaned site code, so the join
-    sees one row per code however skewed the sites are; the register side is
-    small and planned as a broadcast by its measured size.
-    """
-    return counts.join(sites, counts[site_col] == sites["sede"], "left")
-
-
-def cleaned_site(column: str = "sede"):
-    return clean_site(column)

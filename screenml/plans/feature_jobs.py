@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenml.operators.chisquare import feature_tests, rank_by_p_value
-from screenml.operators.cohort import load_cohort
+from screenml.operators.cohort import Cohort, load_cohort
+from screenml.operators.metrics import split_metrics
 from screenml.operators.model import fit_tree, score
 from screenml.operators.split import SPLITS, assign_split
 from screenml.schema import CORE_FIELDS, CORE_PREDICTORS, FULL_FIELDS, FULL_PREDICTORS, LABEL, RECORD_ID
@@ -24,7 +25,6 @@ from screenml.session import new_run_dir
 from screenml.sources import tables
 
 from .common import write_cohort, write_table
-from screenml.operators.cohort import Cohort
 
 MAX_CATEGORIES = 20
 TOP_K = 8
@@ -90,7 +90,7 @@ def index_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def chi_square_table(full: DataFrame, k: int = TOP_K) -> DataFrame:
     """Chi-square test of each predictor against the label, with the top-k flag."""
     tests = feature_tests(full, FULL_PREDICTORS, LABEL)
-    return tests.withColumn("selected", rank_by_p_value(tests, k))
+    return tests.withColumn("selected", rank_by_p_value(k))
 
 
 def chi_square_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +153,6 @@ def selected_feature_training(spark: SparkSession, data_dir: str) -> DataFrame:
     slots = _selected_slots(chi_square_table(training))
     chosen = [FULL_PREDICTORS[s] for s in slots]
     model = fit_tree(training, chosen)
-    from screenml.operators.metrics import split_metrics
-
     metrics = split_metrics(score(model, full), groups=SPLITS)
     return write_table(
         metrics.select("split", "rows", F.lit(",".join(chosen)).alias("features"), "accuracy"),
@@ -190,4 +188,4 @@ def binned_chi_square(spark: SparkSession, data_dir: str, buckets: int = 10,
         F.element_at(binned_flags, F.col("slot") + 1).alias("binned"),
         "statistic", "dof", "p_value",
     )
-    return out.withColumn("selected", rank_by_p_value(out, k))
+    return out.withColumn("selected", rank_by_p_value(k))

@@ -168,23 +168,31 @@ def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_persistence_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score validation rows with the fitted model and with a reloaded copy."""
+    """Score validation rows with the fitted model and with a copy reloaded in a fresh session.
+
+    The validation rows are stored once with a row number, both models score
+    that stored table, and the two scorings are joined on the row number, so
+    repeated records pair up one to one.
+    """
     run_dir = new_run_dir(spark, "model_persistence_roundtrip")
     cohort = split_cohort(spark, tables.screenings(spark, data_dir), run_dir)
     model = fit_tree(cohort.where("split = 'training'"))
     path = save_model(model, f"{run_dir}/model")
-    validation = cohort.where(F.col("split") == "validation").select(
-        RECORD_ID, *CORE_PREDICTORS, LABEL
-    ).withColumn("_row", F.monotonically_increasing_id())
+    validation = write_table(
+        cohort.where(F.col("split") == "validation").select(RECORD_ID, *CORE_PREDICTORS, LABEL)
+        .withColumn("_row", F.monotonically_increasing_id()),
+        f"{run_dir}/validation",
+    )
     before = write_table(
         score(model, validation).select("_row", RECORD_ID, F.col("prediction").alias("prediction_before"),
                                         F.col("p1").alias("p_before")),
         f"{run_dir}/scored_before",
     )
-    reloaded = load_model(path)
-    stored_validation = write_table(validation, f"{run_dir}/validation")
-    after = score(reloaded, stored_validation).select(
-        "_row", F.col("prediction").alias("prediction_after"), F.col("p1").alias("p_after")
+    fresh = spark.newSession()
+    after = write_table(
+        score(load_model(path), fresh.read.parquet(f"{run_dir}/validation")).select(
+            "_row", F.col("prediction").alias("prediction_after"), F.col("p1").alias("p_after")),
+        f"{run_dir}/scored_after",
     )
     return before.join(after, "_row").select(
         RECORD_ID, "prediction_before", "prediction_after", "p_before", "p_after"

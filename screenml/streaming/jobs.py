@@ -228,7 +228,12 @@ def _score_stream(spark: SparkSession, data_dir: str, out: str, retry_window: st
     run = model_run(spark, data_dir, "stream_score_requests_model")
     model_path = run.model_path
     source = read_stream(spark, data_dir, "score_requests", T.SCORE_REQUESTS_SCHEMA)
-    once = source.withWatermark("enviado", retry_window).dropDuplicatesWithinWatermark(["request_id"])
+    # Retries are recognised within ``retry_window`` of arrival time, so a
+    # request sent long before it arrives is never dropped as late.
+    once = (source.withColumn("_arrived", F.current_timestamp())
+            .withWatermark("_arrived", retry_window)
+            .dropDuplicatesWithinWatermark(["request_id"])
+            .drop("_arrived"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         model = load_model(model_path)

@@ -61,23 +61,29 @@ def label_distribution_by_split(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def baseline_majority_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of always predicting the training split's most common label."""
+    """Accuracy of always predicting the training split's most common label.
+
+    Label counts per split are one small aggregate; the majority code (one
+    value) is read from it and applied as a literal.
+    """
     rows = assign_split(load_cohort(tables.screenings(spark, data_dir), CORE_FIELDS).rows)
     counts = rows.groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("n")).persist()
-    majority = (counts.where(F.col("split") == "training")
-                .agg(F.min_by(LABEL, F.struct(-F.col("n"), F.col(LABEL))).alias("majority")))
-    per_split = counts.groupBy("split").agg(F.sum("n").alias("rows"))
-    hits = counts.join(majority, F.col(LABEL) == F.col("majority")).select("split", F.col("n").alias("hits"))
-    names = spark.createDataFrame([(s, i) for i, s in enumerate(SPLITS)], "split string, _o int")
-    out = (names.crossJoin(majority)
-           .join(per_split, "split", "left")
-           .join(hits, "split", "left")
-           .select("split", F.col("majority").cast("long").alias("majority"),
-                   F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-                   F.when(F.col("rows") > 0, F.coalesce("hits", F.lit(0)) / F.col("rows"))
-                   .alias("accuracy"), "_o")
-           .orderBy("_o").drop("_o"))
-    return out
+    try:
+        top = (counts.where(F.col("split") == "training")
+               .agg(F.min_by(LABEL, F.struct(-F.col("n"), F.col(LABEL)))).first()[0])
+        per_split = counts.groupBy("split").agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col(LABEL) == F.lit(top), F.col("n")).otherwise(0)).alias("hits"),
+        )
+        names = spark.createDataFrame([(s, i) for i, s in enumerate(SPLITS)], "split string, _o int")
+        out = (names.join(per_split, "split", "left")
+               .select("split", F.lit(top).cast("long").alias("majority"),
+                       F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                       F.when(F.col("rows") > 0, F.col("hits") / F.col("rows")).alias("accuracy"), "_o")
+               .orderBy("_o").drop("_o"))
+        return write_table(out, f"{new_run_dir(spark, 'baseline_majority_accuracy')}/metrics")
+    finally:
+        counts.unpersist()
 
 
 # ---------------------------------------------------------------- fit and evaluate
@@ -297,14 +303,15 @@ def bootstrap_accuracy_interval(spark: SparkSession, data_dir: str, resamples: i
             out.append(rng.binomial(int(nn), cc / nn) / nn)
         return pd.Series(out, dtype="float64")
 
-    draws = spark.range(resamples).crossJoin(totals).select(
-        "n", "correct", resample_accuracy("id", "n", "correct").alias("acc")
+    n, correct = totals.first()
+    draws = spark.range(resamples).select(
+        resample_accuracy("id", F.lit(n), F.lit(correct)).alias("acc")
     )
-    return draws.groupBy("n", "correct").agg(
+    return draws.agg(
         F.percentile("acc", 0.025).alias("lower"), F.percentile("acc", 0.975).alias("upper")
     ).select(
-        F.col("n").cast("long"),
-        F.when(F.col("n") > 0, F.col("correct") / F.col("n")).alias("accuracy"),
+        F.lit(n).cast("long").alias("n"),
+        (F.lit(correct / n) if n else F.lit(None)).cast("double").alias("accuracy"),
         "lower", "upper",
     )
 

@@ -2,7 +2,7 @@
 
 The model is an MLlib pipeline of a vector assembler and a decision tree, so
 the saved artifact carries its preparation settings. Predictors are used as
-ordered numbers (no indexer), as category codes are in the original job.
+ordered numbers (no indexer): category codes are split with <= thresholds.
 """
 
 from __future__ import annotations

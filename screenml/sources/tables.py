@@ -2,7 +2,8 @@
 
 The raw screenings export is read by position: the first 45 columns are the
 raw text fields whatever they are called, followed by the load columns.
-Reference tables are read by name with the columns each job needs.
+The site register, corrections and scoring requests are read by name with
+fixed schemas.
 """
 
 from __future__ import annotations

@@ -67,7 +67,7 @@ def load_batches(raw: DataFrame, target: str, quarantine: str, ledger: str,
 
 
 def ingest(spark: SparkSession, raw: DataFrame, table_dir: str,
-           batches_per_commit: int = 512, max_commits: int | None = None) -> int:
+           batches_per_commit: int = 4096, max_commits: int | None = None) -> int:
     """Append every unloaded batch of ``raw`` to the cohort table in ``table_dir``.
 
     Batches are taken in increasing ``lote`` order, ``batches_per_commit`` per

@@ -25,3 +25,16 @@ def test_core_load_is_one_pushed_down_stage(spark, sf001):
 def test_site_register_is_broadcast(spark, sf001):
     plan = plan_text(report_jobs.prevalence_by_site(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_scoring_stays_in_the_jvm(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from screenml.operators.model import fit_tree, score
+    from screenml.operators.split import assign_split
+
+    rows = assign_split(load_core(tables.screenings(spark, sf001)).rows)
+    model = fit_tree(rows.where(F.col("split") == "training"))
+    plan = plan_text(score(model, rows))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "Exchange" not in plan

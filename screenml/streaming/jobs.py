@@ -197,11 +197,29 @@ def stream_daily_intake_by_site(spark: SparkSession, data_dir: str, out_dir: str
     )
 
 
+def _week_counts(records: DataFrame, grace_days: int) -> DataFrame:
+    on_time = micros_after_midnight("recibido", "week") < F.lit((7 + grace_days) * MICROS_PER_DAY)
+    return records.groupBy("week").agg(
+        F.count_if(on_time).alias("records"),
+        F.count_if(on_time & (F.col(LABEL) == 1)).alias("yes"),
+        F.count_if(on_time & (F.col(LABEL) == 2)).alias("no"),
+        F.count_if(~on_time).alias("late_records"),
+    )
+
+
 def stream_label_counts_by_week(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 grace_days: int = 30) -> DataFrame:
-    """Weekly label counts by visit week; rows received over 30 days after the week are late."""
+    """Weekly label counts by visit week; rows received over 30 days after the week are late.
+
+    Each micro-batch logs its records (earliest copy per id), then writes the
+    ``closed_weeks`` table for weeks whose grace period has passed by the
+    stream's progress (latest receipt seen) and for closed weeks that just
+    received late rows; only those week partitions are rewritten. The
+    returned table covers every week, open ones included.
+    """
     out = _out(spark, "stream_label_counts_by_week", out_dir)
     source = read_stream(spark, data_dir, "screenings", T.RAW_SCHEMA)
+    close_after = (7 + grace_days) * MICROS_PER_DAY
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = load_core(batch, keep=("fecha_consulta", "recibido")).rows
@@ -209,16 +227,27 @@ def stream_label_counts_by_week(spark: SparkSession, data_dir: str, out_dir: str
             F.col("week").isNotNull())
         earliest = first_received(dated.select(RECORD_ID, "week", LABEL, "recibido"))
         write_batch(earliest, f"{out}/records", batch_id)
+        latest = batch.agg(F.max(F.unix_micros("recibido"))).first()[0]
+        write_batch(spark.createDataFrame([(latest,)], "latest long"), f"{out}/_progress", batch_id)
+        before = (spark.read.parquet(f"{out}/_progress").where(F.col("batch_id") < batch_id)
+                  .agg(F.max("latest")).first()[0])
+        now = spark.read.parquet(f"{out}/_progress").agg(F.max("latest")).first()[0]
+        if now is None:
+            return
+        close_time = F.unix_date("week").cast("long") * F.lit(MICROS_PER_DAY) + F.lit(close_after)
+        newly_closed = (close_time <= F.lit(now)) & (close_time > F.lit(before if before is not None else -1))
+        touched = earliest.select("week").distinct().where(close_time <= F.lit(now))
+        logged = read_batches(spark, f"{out}/records")
+        weeks = logged.select("week").distinct().where(newly_closed).unionByName(touched).distinct()
+        if weeks.isEmpty():
+            return
+        affected = logged.join(weeks, "week", "left_semi")
+        (_week_counts(first_received(affected), grace_days)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("week").parquet(f"{out}/closed_weeks"))
 
     run_until_caught_up(source, process, f"{out}/_checkpoint", "label_counts_by_week")
-    records = first_received(read_batches(spark, f"{out}/records"))
-    on_time = micros_after_midnight("recibido", "week") < F.lit((7 + grace_days) * MICROS_PER_DAY)
-    return records.groupBy("week").agg(
-        F.count_if(on_time).alias("records"),
-        F.count_if(on_time & (F.col(LABEL) == 1)).alias("yes"),
-        F.count_if(on_time & (F.col(LABEL) == 2)).alias("no"),
-        F.count_if(~on_time).alias("late_records"),
-    )
+    return _week_counts(first_received(read_batches(spark, f"{out}/records")), grace_days)
 
 
 # ---------------------------------------------------------------- request scoring

@@ -75,3 +75,15 @@ def test_stream_dedupe_keeps_earliest_even_out_of_order(spark, sf001, scratch_di
     expected = first_received(tables.screenings(spark, sf001))
     assert same_rows(got, expected)
     assert same_rows(S.stream_dedupe_screenings(spark, landing, out), expected)
+
+
+def test_closed_weeks_match_final_counts(spark, sf001, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    _landing_folder(spark, sf001, landing, "screenings", 3, ["recibido"])
+    out = os.path.join(scratch_dir, "out")
+    final = S.stream_label_counts_by_week(spark, landing, out)
+    closed = spark.read.parquet(os.path.join(out, "closed_weeks"))
+    assert closed.count() > 0
+    cols = ["week", "records", "yes", "no", "late_records"]
+    assert closed.select(*cols).exceptAll(final.select(*cols)).count() == 0

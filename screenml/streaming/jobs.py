@@ -170,16 +170,35 @@ def _site_or_null(column: str = "sede"):
     return F.when(present(column), clean_site(column))
 
 
+def _day_counts(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("site", "day").agg(
+        F.sum("rows").cast("long").alias("rows"), F.count_distinct(RECORD_ID).alias("records"),
+        F.sum("late_rows").cast("long").alias("late_rows"),
+    )
+
+
+def _progress(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> tuple:
+    """Latest receipt seen before this batch and including it (epoch micros)."""
+    latest = batch.agg(F.max(F.unix_micros("recibido"))).first()[0]
+    write_batch(spark.createDataFrame([(latest,)], "latest long"), f"{out}/_progress", batch_id)
+    log = spark.read.parquet(f"{out}/_progress")
+    before = log.where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+    return before, log.agg(F.max("latest")).first()[0]
+
+
 def stream_daily_intake_by_site(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                late_days: int = 30) -> DataFrame:
+                                late_days: int = 30, settle_days: int = 1) -> DataFrame:
     """Rows, distinct records and late-visit rows per site and day of receipt.
 
-    Each micro-batch logs per (site, day, record) partial counts; the daily
-    table is their sum, with records counted once per day across batches, so
-    no late-arriving row is ever dropped.
+    Each micro-batch logs per (site, day, record) partial counts. A day is
+    complete once the stream has seen receipts ``settle_days`` past its end;
+    complete days are written to ``closed_days`` as they complete, and a
+    complete day that still receives rows is rewritten, so no row is ever
+    dropped as late. The returned table covers every day, open ones included.
     """
     out = _out(spark, "stream_daily_intake_by_site", out_dir)
     source = read_stream(spark, data_dir, "screenings", T.RAW_SCHEMA)
+    settle = (1 + settle_days) * MICROS_PER_DAY
 
     def process(batch: DataFrame, batch_id: int) -> None:
         vd = visit_date("fecha_consulta")
@@ -188,13 +207,23 @@ def stream_daily_intake_by_site(spark: SparkSession, data_dir: str, out_dir: str
                                 RECORD_ID).agg(F.count(F.lit(1)).alias("rows"),
                                                F.count_if(late).alias("late_rows"))
         write_batch(partial, f"{out}/partials", batch_id)
+        before, now = _progress(spark, out, batch, batch_id)
+        if now is None:
+            return
+        close_time = F.unix_date("day").cast("long") * F.lit(MICROS_PER_DAY) + F.lit(settle)
+        newly = (close_time <= F.lit(now)) & (close_time > F.lit(before if before is not None else -1))
+        logged = read_batches(spark, f"{out}/partials")
+        days = (logged.select("day").distinct().where(newly)
+                .unionByName(partial.select("day").distinct().where(close_time <= F.lit(now)))
+                .distinct())
+        if days.isEmpty():
+            return
+        (_day_counts(logged.join(days, "day", "left_semi"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(f"{out}/closed_days"))
 
     run_until_caught_up(source, process, f"{out}/_checkpoint", "daily_intake")
-    partials = read_batches(spark, f"{out}/partials")
-    return partials.groupBy("site", "day").agg(
-        F.sum("rows").cast("long").alias("rows"), F.count_distinct(RECORD_ID).alias("records"),
-        F.sum("late_rows").cast("long").alias("late_rows"),
-    )
+    return _day_counts(read_batches(spark, f"{out}/partials"))
 
 
 def _week_counts(records: DataFrame, grace_days: int) -> DataFrame:
@@ -227,11 +256,7 @@ def stream_label_counts_by_week(spark: SparkSession, data_dir: str, out_dir: str
             F.col("week").isNotNull())
         earliest = first_received(dated.select(RECORD_ID, "week", LABEL, "recibido"))
         write_batch(earliest, f"{out}/records", batch_id)
-        latest = batch.agg(F.max(F.unix_micros("recibido"))).first()[0]
-        write_batch(spark.createDataFrame([(latest,)], "latest long"), f"{out}/_progress", batch_id)
-        before = (spark.read.parquet(f"{out}/_progress").where(F.col("batch_id") < batch_id)
-                  .agg(F.max("latest")).first()[0])
-        now = spark.read.parquet(f"{out}/_progress").agg(F.max("latest")).first()[0]
+        before, now = _progress(spark, out, batch, batch_id)
         if now is None:
             return
         close_time = F.unix_date("week").cast("long") * F.lit(MICROS_PER_DAY) + F.lit(close_after)

@@ -87,3 +87,15 @@ def test_closed_weeks_match_final_counts(spark, sf001, scratch_dir):
     assert closed.count() > 0
     cols = ["week", "records", "yes", "no", "late_records"]
     assert closed.select(*cols).exceptAll(final.select(*cols)).count() == 0
+
+
+def test_closed_days_match_final_counts(spark, sf001, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    _landing_folder(spark, sf001, landing, "screenings", 3, ["recibido"])
+    out = os.path.join(scratch_dir, "out")
+    final = S.stream_daily_intake_by_site(spark, landing, out)
+    closed = spark.read.parquet(os.path.join(out, "closed_days"))
+    assert closed.count() > 0
+    cols = ["site", "day", "rows", "records", "late_rows"]
+    assert closed.select(*cols).exceptAll(final.select(*cols)).count() == 0

@@ -9,7 +9,8 @@ suffix comes back that says whether its key occurred elsewhere.
 Most suffixes never travel. Any two equal passages choose the same half-length
 piece inside them (the one with the smallest hash), so a passage whose chosen
 piece occurs once in the corpus cannot repeat. A bit table of fixed size tells
-which pieces repeat; where it says so wrongly, a suffix travels for nothing.
+which pieces repeat; where it says so wrongly, a suffix travels for nothing. Of
+texts that are equal throughout, one is searched for all.
 
 Null and short texts lose nothing; passages never cross texts.
 """
@@ -30,29 +31,33 @@ from screenml.llm.words import mix, powers, prefix_sums
 PACK_BYTES = 1 << 22
 CHUNK = 1 << 16
 TABLE_BITS = 29
+#: Distinct copied texts (about 50 bytes each) that are sent to every task; more are joined by shuffle.
+SMALL_COPIES = 1_000_000
 
 
 def _pack(kind: str, limit: int):
     """Groups of neighbouring texts as single compressed rows."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, texts, held = [], [], 0
+        keys, texts, copied, held = [], [], [], 0
 
         def packed() -> pd.DataFrame:
-            return pd.DataFrame({"keys": [keys], "sizes": [[len(t) for t in texts]],
+            return pd.DataFrame({"keys": [keys], "copied": [copied], "sizes": [[len(t) for t in texts]],
                                  "data": [zstandard.ZstdCompressor(3).compress(b"".join(texts))]})
 
         for batch in batches:
-            for key, text in zip(batch["key"].astype(object).where(batch["key"].notna(), None), batch["text"], strict=True):
+            named = batch["key"].astype(object).where(batch["key"].notna(), None)
+            for key, text, copy in zip(named, batch["text"], batch["copied"], strict=True):
                 keys.append(key)
+                copied.append(copy)
                 texts.append(text or b"")
                 held += len(texts[-1])
                 if held >= limit:
                     yield packed()
-                    keys, texts, held = [], [], 0
+                    keys, texts, copied, held = [], [], [], 0
         if keys:
             yield packed()
 
-    return pack, f"keys array<{kind}>, sizes array<int>, data binary"
+    return pack, f"keys array<{kind}>, copied array<boolean>, sizes array<int>, data binary"
 
 
 def _unpacked(data: bytes, sizes) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +127,13 @@ def _in_ranges(run: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
         yield int(part[0] >> np.uint64(64 - bits)), part
 
 
+def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each key is among the sorted known ones."""
+    if not len(known):
+        return np.zeros(len(keys), bool)
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+
+
 def _repeated(runs: list[np.ndarray]) -> np.ndarray:
     """Merge sorted runs; the keys that occur more than once."""
     merged = np.sort(np.concatenate(runs), kind="stable")
@@ -171,6 +183,17 @@ def _candidates(data: np.ndarray, ends: np.ndarray, length: int, table: np.ndarr
     return np.concatenate(at), np.concatenate(keys)
 
 
+def _with_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``key``, ``text``, whether equal texts exist (``copied``), and whether another row stands for this one (``spare``)."""
+    body = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
+    rows = docs.select(F.col(key).alias("key"), body.alias("text"), F.md5(body).alias("digest"), F.xxhash64(key).alias("order"))
+    equal = stage(rows.groupBy("digest").agg(F.count("*").alias("n"), F.min("order").alias("least")).where("n > 1").drop("n"), "copies")
+    small = equal.count() <= SMALL_COPIES
+    return (rows.join(F.broadcast(equal) if small else equal, "digest", "left")
+            .select("key", "text", F.col("least").isNotNull().alias("copied"),
+                    F.coalesce(F.col("order") > F.col("least"), F.lit(False)).alias("spare")))
+
+
 def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed``, ``n_spans``.
 
@@ -178,7 +201,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     """
     spark, kind = docs.sparkSession, docs.schema[key].dataType.simpleString()
     pack, schema = _pack(kind, PACK_BYTES)
-    packs = stage(docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text")).mapInPandas(pack, schema)
+    rows = _with_copies(docs, key, text)
+    spare = F.col("spare") & (F.octet_length("text") >= length)
+    packs = stage(rows.where(~spare).select("key", "text", "copied").mapInPandas(pack, schema)
                   .withColumn("pack", F.monotonically_increasing_id()), "packs", "none")
     bits = min(20, max(6, (packs.count() // 4).bit_length()))
     shared = spark.sparkContext.broadcast(_repeated_pieces(packs, length, bits))
@@ -200,7 +225,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     def answer(group: pd.DataFrame) -> pd.DataFrame:
         runs = [decoded(r) for r in group["run"]]
         repeated = _repeated(runs)
-        marks = [np.packbits(np.isin(r, repeated)).tobytes() for r in runs]
+        marks = [np.packbits(_among(r, repeated)).tobytes() for r in runs]
         return pd.DataFrame({"range": group["range"], "pack": group["pack"], "marks": marks})
 
     def cut(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
@@ -210,18 +235,24 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
         repeated = [part[np.unpackbits(np.frombuffer(marks[r], np.uint8), count=len(part)).astype(bool)]
                     for r, part in _in_ranges(_run(keys), bits)]
         step = np.zeros(len(data) + 1, np.int32)
-        hits = at[np.isin(keys, np.concatenate(repeated))] if repeated else at[:0]
+        hits = at[_among(keys, np.concatenate(repeated))] if repeated else at
         step[hits] += 1
         step[hits + length] -= 1
         gone = np.cumsum(step[:-1]) > 0
         out = []
-        for name, a, b in zip(row["keys"], np.concatenate([[0], ends[:-1]]).tolist(), ends.tolist(), strict=True):
+        begins = np.concatenate([[0], ends[:-1]])
+        for name, copied, a, b in zip(row["keys"], row["copied"], begins.tolist(), ends.tolist(), strict=True):
             own = gone[a:b]
+            if copied and b - a >= length:
+                own[:] = True
             spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
             out.append((name, data[a:b][~own].tobytes(), b - a, int(own.sum()), spans))
         return pd.DataFrame(out, columns=[key, "kept", "n_bytes", "n_removed", "n_spans"])
 
     answers = (packs.mapInPandas(send, "range long, pack long, run binary").groupBy("range")
                .applyInPandas(answer, "range long, pack long, marks binary"))
-    return (packs.groupBy("pack").cogroup(answers.groupBy("pack"))
-            .applyInPandas(cut, f"`{key}` {kind}, kept binary, n_bytes long, n_removed long, n_spans long"))
+    searched = (packs.groupBy("pack").cogroup(answers.groupBy("pack"))
+                .applyInPandas(cut, f"`{key}` {kind}, kept binary, n_bytes long, n_removed long, n_spans long"))
+    size = F.octet_length("text").cast("long")
+    return searched.unionByName(rows.where(spare).select(
+        F.col("key").alias(key), F.lit(b"").alias("kept"), size.alias("n_bytes"), size.alias("n_removed"), F.lit(1).cast("long").alias("n_spans")))

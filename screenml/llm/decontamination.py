@@ -16,7 +16,6 @@ empty texts, in either table, match nothing.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections import defaultdict
 
@@ -33,7 +32,7 @@ BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
 BLOCK_RADIUS = 3
 RADIUS = len(BLOCKS) * (BLOCK_RADIUS + 1) - 1
 #: Items sent to the tasks at once; a larger benchmark is searched in several turns.
-ITEMS = 4096
+ITEMS = 1024
 LEAKS = "array<struct<item_id:long,similarity:double,first_word:int>>"
 
 
@@ -73,34 +72,39 @@ class ItemIndex:
         self.filter = np.zeros(1 << 20, bool)
         self.filter[self.known >> np.uint64(44)] = True
         self.similarity = similarity
-
-    @functools.cached_property
-    def blocks(self) -> list[dict[int, np.ndarray]]:
-        """For each block, the items within BLOCK_RADIUS of a value; filled as values are asked for."""
-        return [{} for _ in BLOCKS]
-
-    def near(self, print_: np.uint64) -> np.ndarray:
-        """Items whose fingerprint differs in at most RADIUS bits."""
-        found = []
-        for table, (at, width) in zip(self.blocks, BLOCKS, strict=True):
-            value = int(_block(print_, at, width))
-            if value not in table:
-                table[value] = np.flatnonzero(np.bitwise_count(_block(self.prints, at, width) ^ np.uint64(value)) <= BLOCK_RADIUS)
-            found.append(table[value])
-        items = np.unique(np.concatenate(found))
-        return items[np.bitwise_count(self.prints[items] ^ print_) <= RADIUS]
+        #: By size, its items and, for each block, which of them are within BLOCK_RADIUS of every value.
+        self.blocks: dict[int, tuple[np.ndarray, list[np.ndarray]]] = {}
+
+    def near(self, prints: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a fingerprint (its position) and an item of ``size`` shingles within RADIUS bits."""
+        if size not in self.blocks:
+            items = np.flatnonzero(self.sizes == size)
+            self.blocks[size] = items, [
+                np.bitwise_count(np.arange(1 << width, dtype=np.uint64)[:, None] ^ _block(self.prints[items], at, width)) <= BLOCK_RADIUS
+                for at, width in BLOCKS]
+        items, tables = self.blocks[size]
+        found = np.zeros((len(prints), len(items)), bool)
+        for table, (at, width) in zip(tables, BLOCKS, strict=True):
+            found |= table[_block(prints, at, width).astype(np.int64)]
+        i, j = np.nonzero(found)
+        close = np.bitwise_count(prints[i] ^ self.prints[items[j]]) <= RADIUS
+        return i[close], items[j[close]]
 
     def search(self, own: np.ndarray) -> list[tuple[int, float, int]]:
         """Items that a document's shingles hold: id, similarity and first word of the best window."""
-        if not len(own) or not self.filter[own >> np.uint64(44)].any():
+        maybe = np.flatnonzero(self.filter[own >> np.uint64(44)])
+        if not len(maybe):
             return []
-        known = np.isin(own, self.known)
-        hits = np.concatenate([[0], np.cumsum(known)])
-        if not hits[-1]:
+        at = np.minimum(np.searchsorted(self.known, own[maybe]), len(self.known) - 1)
+        maybe = maybe[self.known[at] == own[maybe]]
+        if not len(maybe):
             return []
+        hits = np.zeros(len(own) + 1, np.int64)
+        hits[maybe + 1] = 1
+        hits = np.cumsum(hits)
         best: dict[int, tuple[float, int]] = defaultdict(lambda: (0.0, 0))
         sums = None
-        for size in np.unique(self.sizes).tolist():
+        for size in np.unique(self.sizes[self.sizes * self.similarity <= hits[-1]]).tolist():
             window = min(size, len(own))
             # Sharing k of size + window shingles gives k / (size + window - k) at most.
             need = math.ceil(self.similarity * (size + window) / (1 + self.similarity) - 1e-9)
@@ -110,18 +114,15 @@ class ItemIndex:
             if sums is None:
                 sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_bits(own), axis=0, dtype=np.int32)])
             prints = _packed(sums[starts + window] - sums[starts], window)
-            for start, print_ in zip(starts.tolist(), prints, strict=True):
-                near = self.near(print_)
-                near = near[self.sizes[near] == size]
-                if not len(near):
-                    continue
-                held = dict(zip(*np.unique(own[start : start + window], return_counts=True), strict=True))
-                for item in near.tolist():
-                    other = self.items[item]
-                    shared = sum(min(n, held.get(h, 0)) for h, n in other.items())
-                    similarity = shared / (size + window - shared)
-                    if similarity >= self.similarity and similarity > best[item][0]:
-                        best[item] = (float(similarity), start)
+            held: dict[int, dict] = {}
+            for i, item in zip(*map(np.ndarray.tolist, self.near(prints, size)), strict=True):
+                start = int(starts[i])
+                if start not in held:
+                    held[start] = dict(zip(*np.unique(own[start : start + window], return_counts=True), strict=True))
+                shared = sum(min(n, held[start].get(h, 0)) for h, n in self.items[item].items())
+                similarity = shared / (size + window - shared)
+                if similarity >= self.similarity and similarity > best[item][0]:
+                    best[item] = (float(similarity), start)
         return [(self.ids[item], s, start) for item, (s, start) in sorted(best.items()) if s]
 
 

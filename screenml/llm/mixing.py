@@ -27,7 +27,7 @@ from screenml.llm.staging import stage
 #: Words that the last step of the search distributes.
 LAST_WORDS = 1 << 14
 #: Documents ranked together when a length is divided.
-RANKED = 4096
+RANKED = 1024
 #: Rows of a plan that are sent to every task; larger plans are joined by shuffle.
 SMALL_PLAN = 500_000
 

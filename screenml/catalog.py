@@ -32,6 +32,8 @@ JOBS = {
     "load_full_cohort": cohort_jobs.load_full_cohort,
     "core_quarantine": cohort_jobs.core_quarantine,
     "strict_parse_core": cohort_jobs.strict_parse_core,
+    "strict_parse_full": cohort_jobs.strict_parse_full,
+    "csv_positional_roundtrip": cohort_jobs.csv_positional_roundtrip,
     "three_way_split": model_jobs.three_way_split,
     "random_three_way_split": model_jobs.random_three_way_split,
     "label_distribution_by_split": model_jobs.label_distribution_by_split,

@@ -7,6 +7,7 @@ summary table (one row per feature), never over input rows.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import pandas as pd
@@ -21,15 +22,13 @@ def _chi2_functions():
     whether or not this package is installed on the executors.
     """
     eps = 1e-15
-    max_iter = 100_000
     tiny = 1e-300
 
     def gamma_p_series(a, x):
         term = 1.0 / a
         total = term
-        n = 0
-        while n < max_iter:
-            n += 1
+        # Terms shrink once n exceeds x - a; that takes about sqrt(a) steps near the mean.
+        for n in itertools.count(1):
             term *= x / (a + n)
             total += term
             if abs(term) < abs(total) * eps:
@@ -42,7 +41,7 @@ def _chi2_functions():
         c = 1.0 / tiny
         d = 1.0 / b
         h = d
-        for i in range(1, max_iter):
+        for i in itertools.count(1):
             an = -i * (i - a)
             b += 2.0
             d = an * d + b
@@ -54,7 +53,7 @@ def _chi2_functions():
             d = 1.0 / d
             delta = d * c
             h *= delta
-            if abs(delta - 1.0) < eps:
+            if abs(delta - 1.0) <= 4 * eps:
                 break
         return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
 

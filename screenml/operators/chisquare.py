@@ -4,7 +4,9 @@ Input is long format: one row per (feature, value, target) observation. Each
 distinct value is its own category, with no cap on how many there are. The
 observed cells are counted with a partial (map-side) aggregate, and the
 statistic uses N * (sum over observed cells of O^2 / (row total * column
-total) - 1), which accounts for empty cells without building them.
+total) - 1), which accounts for empty cells without building them. The
+aggregates follow one another without a join, in doubles, which no count
+overflows.
 """
 
 from __future__ import annotations
@@ -30,16 +32,22 @@ def to_long(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
 
 def chi_square_tests(long: DataFrame, key: str = "slot") -> DataFrame:
     """statistic, dof and p_value per ``key`` from (key, value, target) rows."""
-    cells = long.groupBy(key, "value", "target").agg(F.count(F.lit(1)).alias("o"))
-    rows = cells.groupBy(key, "value").agg(F.sum("o").alias("r"))
-    cols = cells.groupBy(key, "target").agg(F.sum("o").alias("c"))
-    per_key_cols = cols.groupBy(key).agg(F.count(F.lit(1)).alias("n_targets"),
-                                         F.sum("c").alias("n"))
-    terms = (cells.join(rows, [key, "value"]).join(cols, [key, "target"])
-             .groupBy(key).agg(F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("c")))
-                               .alias("s")))
-    n_values = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n_values"))
-    joined = terms.join(per_key_cols, key).join(n_values, key)
+    return statistics_from_cells(long.groupBy(key, "value", "target").agg(F.count(F.lit(1)).alias("o")), key)
+
+
+def statistics_from_cells(cells: DataFrame, key: str = "slot") -> DataFrame:
+    """The same from counted cells: one row per (key, value, target) with its count ``o``."""
+    count = F.col("o").cast("double")
+    # A value's cells are as many as there are targets, so their list is short.
+    values = cells.groupBy(key, "value").agg(
+        F.sum(count).alias("r"), F.collect_list(F.struct("target", count.alias("o"))).alias("cells"))
+    spread = values.select(key, "r", F.posexplode("cells").alias("pos", "cell"))
+    targets = spread.groupBy(key, F.col("cell.target").alias("target")).agg(
+        F.sum(F.col("cell.o") * F.col("cell.o") / F.col("r")).alias("s"), F.sum("cell.o").alias("c"),
+        F.count_if(F.col("pos") == 0).alias("first_cells"))
+    joined = targets.groupBy(key).agg(
+        F.sum(F.col("s") / F.col("c")).alias("s"), F.sum("c").alias("n"),
+        F.count(F.lit(1)).alias("n_targets"), F.sum("first_cells").alias("n_values"))
     dof = ((F.col("n_values") - 1) * (F.col("n_targets") - 1)).cast("long")
     stat = F.when(dof > 0, F.greatest(F.lit(0.0), F.col("n") * (F.col("s") - 1.0))).otherwise(0.0)
     out = joined.select(key, stat.alias("statistic"), dof.alias("dof"))

@@ -85,5 +85,5 @@ def roc_auc(scored: DataFrame, positive: Column, score: str) -> DataFrame:
         (F.coalesce("positives", F.lit(0)) + F.coalesce("negatives", F.lit(0))).cast("long").alias("rows"),
         F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("wins") / (F.col("positives") * F.col("negatives"))).alias("auc"),
+               F.col("wins") / F.col("positives").cast("double") / F.col("negatives")).alias("auc"),
     )

@@ -36,11 +36,14 @@ def write_partitioned_cohort(rows: DataFrame, path: str) -> None:
     _replace_partitions(rows, path, "visit_year")
 
 
-def write_partitioned_core_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Core cohort stored by visit year (null year in its own folder), read back."""
-    run_dir = new_run_dir(spark, "write_partitioned_core_cohort")
+def write_partitioned_core_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Core cohort stored by visit year (null year in its own folder), read back.
+
+    With the ``out_dir`` of an earlier run, the years of this run replace theirs.
+    """
+    run_dir = out_dir or new_run_dir(spark, "write_partitioned_core_cohort")
     cohort = load_core(tables.screenings(spark, data_dir), keep=("fecha_consulta",))
-    cohort.quarantine.write.parquet(f"{run_dir}/quarantine")
+    cohort.quarantine.write.mode("overwrite").parquet(f"{run_dir}/quarantine")
     rows = cohort.rows.withColumn("visit_year", F.year(visit_date("fecha_consulta")).cast("int")) \
         .drop("fecha_consulta")
     write_partitioned_cohort(rows, f"{run_dir}/cohort")
@@ -49,25 +52,24 @@ def write_partitioned_core_cohort(spark: SparkSession, data_dir: str) -> DataFra
 
 def loaded_batches(spark: SparkSession, ledger_path: str) -> DataFrame:
     """Batches recorded in the ledger (empty when the ledger does not exist yet)."""
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("lote").distinct()
-    except Exception:
+    if not tables.table_exists(spark, ledger_path):
         return spark.createDataFrame([], LEDGER_SCHEMA).select("lote")
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("lote").distinct()
 
 
 def load_batches(raw: DataFrame, target: str, quarantine: str, ledger: str,
                  batches: list[int]) -> None:
     """Load the given batches: write cohort and quarantine partitions, then the ledger."""
     cohort = load_core(raw.where(F.col("lote").isin(batches)), keep=("lote",))
-    _replace_partitions(cohort.rows.repartition("lote"), target, "lote")
-    _replace_partitions(cohort.quarantine.repartition("lote"), quarantine, "lote")
+    # Rebalancing gathers small batches and spreads a large one over several tasks.
+    _replace_partitions(cohort.rows.hint("rebalance", "lote"), target, "lote")
+    _replace_partitions(cohort.quarantine.hint("rebalance", "lote"), quarantine, "lote")
     now = _dt.datetime.now(_dt.timezone.utc)
     (raw.sparkSession.createDataFrame([(int(b), now) for b in batches], LEDGER_SCHEMA)
      .coalesce(1).write.mode("append").parquet(ledger))
 
 
-def ingest(spark: SparkSession, raw: DataFrame, table_dir: str,
-           batches_per_commit: int = 4096, max_commits: int | None = None) -> int:
+def ingest(spark: SparkSession, raw: DataFrame, table_dir: str, batches_per_commit: int = 4096) -> int:
     """Append every unloaded batch of ``raw`` to the cohort table in ``table_dir``.
 
     Batches are taken in increasing ``lote`` order, ``batches_per_commit`` per
@@ -77,18 +79,17 @@ def ingest(spark: SparkSession, raw: DataFrame, table_dir: str,
     """
     target, quarantine, ledger = (f"{table_dir}/cohort", f"{table_dir}/quarantine",
                                   f"{table_dir}/_batches")
-    pending = (raw.select("lote").distinct()
-               .join(loaded_batches(spark, ledger), "lote", "left_anti")
-               .orderBy("lote"))
-    ids = [r["lote"] for r in pending.collect()]
     done = 0
-    for start in range(0, len(ids), batches_per_commit):
-        if max_commits is not None and start // batches_per_commit >= max_commits:
-            break
-        chunk = ids[start:start + batches_per_commit]
-        load_batches(raw, target, quarantine, ledger, chunk)
-        done += len(chunk)
-    return done
+    while True:
+        pending = (raw.select("lote").distinct()
+                   .join(loaded_batches(spark, ledger), "lote", "left_anti")
+                   .orderBy("lote").limit(batches_per_commit))
+        ids = [r["lote"] for r in pending.collect()]
+        if ids:
+            load_batches(raw, target, quarantine, ledger, ids)
+            done += len(ids)
+        if len(ids) < batches_per_commit:
+            return done
 
 
 def ingest_new_batches(spark: SparkSession, data_dir: str, initial_through: int | None = None) -> DataFrame:
@@ -100,7 +101,9 @@ def ingest_new_batches(spark: SparkSession, data_dir: str, initial_through: int
         initial_through = (bounds[0] + bounds[1]) // 2 if bounds[0] is not None else 0
     ingest(spark, raw.where(F.col("lote") <= initial_through), run_dir)
     ingest(spark, raw, run_dir)
-    return spark.read.parquet(f"{run_dir}/cohort")
+    # Folder names alone would give the batch number a narrower type.
+    schema = load_core(raw, keep=("lote",)).rows.schema
+    return spark.read.schema(schema).parquet(f"{run_dir}/cohort")
 
 
 def retrain_with_fixes_delta(spark: SparkSession, data_dir: str) -> DataFrame:

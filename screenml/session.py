@@ -52,7 +52,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
-        return current.removeprefix("file:")
+        return current
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
     folder = tempfile.mkdtemp(prefix="screenml-checkpoints-")

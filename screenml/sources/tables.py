@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,23 +62,32 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table was written to ``path``; other read errors are raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 def bind_raw(df: DataFrame) -> DataFrame:
     """Name the raw record's fields by position.
 
-    The first 45 columns become the raw text fields (cast to string); load
-    columns are kept by name when present. Fails when a record has fewer than
-    45 fields, since positional binding would silently shift every field.
+    Load columns are kept by name when present; of the others, the first 45
+    become the raw text fields (cast to string). Fails when a record has fewer
+    than 45 fields, since positional binding would silently shift every field.
     """
-    cols = df.columns
+    cols = [c for c in df.columns if c not in LOAD_COLUMNS]
     if len(cols) < N_RAW_FIELDS:
         raise ValueError(
             f"raw screening records need at least {N_RAW_FIELDS} fields, got {len(cols)}"
         )
     out = [F.col(f"`{cols[i]}`").cast("string").alias(RAW_FIELDS[i]) for i in range(N_RAW_FIELDS)]
-    rest = cols[N_RAW_FIELDS:]
-    for name in LOAD_COLUMNS:
-        if name in rest:
-            out.append(F.col(name))
+    types = {"lote": "bigint", "recibido": "timestamp"}
+    out += [F.col(name).cast(types[name]) for name in LOAD_COLUMNS if name in df.columns]
     return df.select(*out)
 
 
@@ -92,7 +102,8 @@ def read_positional_csv(
     """Read a raw screenings CSV export (all text) and bind fields by position.
 
     An empty field and a quoted ``""`` both read as null; a single space is
-    kept as text. ``encoding`` matters for accented codes such as RIÑON.
+    kept as text. Quoted fields may hold line breaks and doubled quotes.
+    ``encoding`` matters for accented codes such as RIÑON.
     """
     df = (
         spark.read.option("header", header)
@@ -101,11 +112,20 @@ def read_positional_csv(
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
     return bind_raw(df)
 
 
+def write_positional_csv(raw: DataFrame, path: str, encoding: str = "UTF-8") -> None:
+    """Export the 45 text fields in order, with a header, as ``read_positional_csv`` reads them."""
+    (raw.select(*RAW_FIELDS).write.option("header", True).option("encoding", encoding)
+     .option("quoteAll", True).option("escape", '"').option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def read_care_sites(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CARE_SITES_SCHEMA).parquet(path)
 

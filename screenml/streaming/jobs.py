@@ -9,12 +9,8 @@ read back from storage.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from screenml.functions.columns import (
     MICROS_PER_DAY, clean_site, micros_after_midnight, present, utc_day, visit_date, week_start,
@@ -58,94 +54,56 @@ def stream_core_cohort(spark: SparkSession, data_dir: str, out_dir: str | None =
 # ---------------------------------------------------------------- dedupe
 
 
-def _earliest_copy(memory_days: int):
-    """Stateful function keeping, per record id, the earliest received copy.
+def stream_dedupe_screenings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Earliest received copy per record id, whatever order copies arrive in.
 
-    State holds the earliest ``recibido`` emitted so far (epoch micros). A row
-    is emitted when it is the first copy seen or earlier than the state; the
-    state expires ``memory_days`` of arrival time after the last emitted copy.
-    The watermark follows arrival time, not ``recibido``, so no copy is ever
-    dropped as late whatever the order copies arrive in. The state
-    only suppresses repeated output: the final table keeps the earliest
-    emitted copy per id, so even a copy arriving after its state expired
-    cannot change the result.
+    Each micro-batch logs its earliest copies; the earliest of those is taken
+    when the table is read, so no copy ever comes too late to count.
     """
-    memory_ms = memory_days * 86_400_000
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            row = pdf.loc[[pdf["recibido"].idxmin()]]
-            if best is None or row["recibido"].iloc[0] < best["recibido"].iloc[0]:
-                best = row
-        if best is None:
-            return
-        ts = pd.Timestamp(best["recibido"].iloc[0])
-        micros = int(ts.value // 1000)
-        if state.exists and state.get[0] <= micros:
-            return
-        state.update((micros,))
-        state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + memory_ms)
-        yield best[list(RAW_COLUMNS)]
-
-    return fn
-
-
-def stream_dedupe_screenings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             memory_days: int = 60) -> DataFrame:
-    """Earliest received copy per record id, whatever order copies arrive in."""
     out = _out(spark, "stream_dedupe_screenings", out_dir)
     source = read_stream(spark, data_dir, "screenings", T.RAW_SCHEMA)
-    arrived = source.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", "0 seconds")
-    kept = (arrived.groupBy(RECORD_ID)
-            .applyInPandasWithState(_earliest_copy(memory_days), T.RAW_SCHEMA, "best long",
-                                    "append", GroupStateTimeout.EventTimeTimeout))
-    run_until_caught_up(kept, lambda b, i: write_batch(b, f"{out}/emitted", i),
+    run_until_caught_up(source, lambda b, i: write_batch(first_received(b), f"{out}/earliest", i),
                         f"{out}/_checkpoint", "dedupe_screenings")
-    return first_received(read_batches(spark, f"{out}/emitted", T.RAW_SCHEMA))
+    return first_received(read_batches(spark, f"{out}/earliest", T.RAW_SCHEMA))
 
 
 # ---------------------------------------------------------------- record fixes
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except Exception:
-        return False
-
-
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col(RECORD_ID)), F.lit(buckets)).cast("int")
 
 
 def stream_record_fixes_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              buckets: int = 16) -> DataFrame:
+                              rows_per_bucket: int = 250_000) -> DataFrame:
     """Upsert corrections into a corrected copy of the screenings as they arrive.
 
     The corrected table is partitioned by a hash bucket of the record id. Each
-    micro-batch logs its valid winners and rejects, then rewrites only the
+    micro-batch logs its valid winners and new rejects, then rewrites only the
     buckets its fixes touch, from the base table and every logged winner of
     those buckets, so arrival order never changes the result.
     """
     out = _out(spark, "stream_record_fixes_merge", out_dir)
-    base = T.screenings(spark, data_dir).withColumn("bucket", _bucket(buckets))
+    raw = T.screenings(spark, data_dir)
     corrected = f"{out}/corrected"
     marker = f"{out}/_base_written"
-    if not _exists(spark, marker):
+    if T.table_exists(spark, marker):
+        buckets = spark.read.parquet(marker).first()["buckets"]
+    else:
+        buckets = max(16, raw.count() // rows_per_bucket)
+    base = raw.withColumn("bucket", _bucket(buckets))
+    if not T.table_exists(spark, marker):
         base.write.mode("overwrite").partitionBy("bucket").parquet(corrected)
-        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(marker)
+        spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(marker)
     source = read_stream(spark, data_dir, "record_fixes", T.RECORD_FIXES_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         classified = X.classify_fixes(X.distinct_fixes(batch), base).persist()
-        write_batch(classified.where(F.col("reason").isNotNull()), f"{out}/rejects", batch_id)
+        rejected = classified.where(F.col("reason").isNotNull())
+        if T.table_exists(spark, f"{out}/rejects"):  # a fix that was delivered again is known already
+            earlier = spark.read.parquet(f"{out}/rejects").where(F.col("batch_id") < batch_id)
+            rejected = rejected.join(earlier.select("fix_id"), "fix_id", "left_anti")
+        write_batch(rejected, f"{out}/rejects", batch_id)
         valid = classified.where(F.col("reason").isNull()).drop("reason")
         write_batch(X.winning_fixes(valid).withColumn("bucket", _bucket(buckets)),
                     f"{out}/winners", batch_id)
@@ -278,9 +236,17 @@ def stream_label_counts_by_week(spark: SparkSession, data_dir: str, out_dir: str
 # ---------------------------------------------------------------- request scoring
 
 
-def _score_stream(spark: SparkSession, data_dir: str, out: str, retry_window: str) -> None:
-    run = model_run(spark, data_dir, "stream_score_requests_model")
-    model_path = run.model_path
+def _stream_model(spark: SparkSession, data_dir: str, out: str) -> str:
+    """The stream's own tree: fitted by its first run, and used by every later one."""
+    marker = f"{out}/_model"
+    if not T.table_exists(spark, marker):
+        path = model_run(spark, data_dir, "stream_score_requests_model").model_path
+        spark.createDataFrame([(path,)], "path string").write.mode("overwrite").parquet(marker)
+    return spark.read.parquet(marker).first()["path"]
+
+
+def _score_stream(spark: SparkSession, data_dir: str, out: str, retry_window: str, model_path: str | None) -> None:
+    model_path = model_path or _stream_model(spark, data_dir, out)
     source = read_stream(spark, data_dir, "score_requests", T.SCORE_REQUESTS_SCHEMA)
     # Retries are recognised within ``retry_window`` of arrival time, so a
     # request sent long before it arrives is never dropped as late.
@@ -301,10 +267,10 @@ def _score_stream(spark: SparkSession, data_dir: str, out: str, retry_window: st
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          retry_window: str = "1 hour") -> DataFrame:
-    """Score each request id once as requests arrive, with the saved tree."""
+                          retry_window: str = "1 hour", model_path: str | None = None) -> DataFrame:
+    """Score each request id once as requests arrive, with the saved tree (fitted first if none is given)."""
     out = _out(spark, "stream_score_requests", out_dir)
-    _score_stream(spark, data_dir, out, retry_window)
+    _score_stream(spark, data_dir, out, retry_window, model_path)
     predictions = read_batches(spark, f"{out}/predictions")
     return predictions.dropDuplicates(["request_id"]).select(
         "request_id", "sede", "enviado", "prediction", "p_diabetes"
@@ -312,10 +278,10 @@ def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_scoring_volume_by_site_day(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                      retry_window: str = "1 hour") -> DataFrame:
+                                      retry_window: str = "1 hour", model_path: str | None = None) -> DataFrame:
     """Per site and day of sending: requests, valid ones, predicted positives, mean probability."""
     out = _out(spark, "stream_scoring_volume_by_site_day", out_dir)
-    _score_stream(spark, data_dir, out, retry_window)
+    _score_stream(spark, data_dir, out, retry_window, model_path)
     predictions = read_batches(spark, f"{out}/predictions").dropDuplicates(["request_id"])
     rejects = read_batches(spark, f"{out}/rejects").dropDuplicates(["request_id"])
     every = predictions.select("request_id", "sede", "enviado", F.lit(True).alias("valid"),

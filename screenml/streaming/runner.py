@@ -13,18 +13,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from screenml.sources.tables import table_exists
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, schema: StructType,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int = 256) -> DataFrame:
     """Stream the Parquet files of ``table`` landing in ``folder``.
 
     Files named ``<table>.parquet`` or ``<table>-*.parquet`` belong to the
-    table; each trigger takes up to ``max_files_per_trigger`` new files.
+    table, and so do the part files in folders of these names; each trigger
+    takes up to ``max_files_per_trigger`` new files.
     """
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+            .parquet(f"{folder}/{table}{{.parquet,-*.parquet}}"))
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -49,10 +51,6 @@ def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], N
 
 def read_batches(spark: SparkSession, root: str, schema: str | StructType | None = None) -> DataFrame:
     """All per-batch outputs under ``root`` without the batch id column."""
-    reader = spark.read
-    try:
-        return reader.parquet(root).drop("batch_id")
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and not table_exists(spark, root):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(root).drop("batch_id")

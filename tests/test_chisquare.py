@@ -7,9 +7,10 @@ import random
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import ChiSquareTest
+from pyspark.sql import functions as F
 
 from screenml.functions.stats import chi2_p_value
-from screenml.operators.chisquare import feature_tests
+from screenml.operators.chisquare import feature_tests, statistics_from_cells
 
 
 def test_two_by_two_table(spark):
@@ -43,3 +44,20 @@ def test_matches_mllib_on_random_table(spark):
         assert mine["statistic"] == pytest.approx(r["statistic"], rel=1e-9)
         assert mine["dof"] == r["degreesOfFreedom"]
         assert mine["p_value"] == pytest.approx(r["pValue"], rel=1e-6, abs=1e-12)
+
+
+def test_counts_beyond_four_billion(spark):
+    big = 5_000_000_000
+    cells = [(0, 0.0, 1, 3 * big), (0, 0.0, 2, big), (0, 1.0, 1, 2 * big), (0, 1.0, 2, 4 * big)]
+    out = statistics_from_cells(spark.createDataFrame(cells, "slot int, value double, target int, o long")).first()
+    assert out["statistic"] == pytest.approx(10 * big / 6, rel=1e-9) and out["dof"] == 1 and out["p_value"] == 0.0
+
+
+def test_one_scan_and_no_join(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/care_sites.parquet").select("nivel", F.col("activa").cast("int").alias("activa"))
+    plan = feature_tests(df, ["nivel"], "activa")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("FileScan") == 1
+
+
+def test_very_many_degrees_of_freedom():
+    assert chi2_p_value(2e9, 2_000_000_000) == pytest.approx(0.5, abs=1e-4)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from screenml.operators.cohort import load_core
 from screenml.operators.records import first_received
+from screenml.plans import load_jobs
 from screenml.plans.load_jobs import ingest, write_partitioned_cohort
 from screenml.sources import tables
 from screenml.streaming import jobs as S
@@ -17,14 +19,26 @@ def same_rows(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_ingest_resumes_without_loss_or_duplicates(spark, sf001, scratch_dir):
+def test_ingest_resumes_without_loss_or_duplicates(spark, sf001, scratch_dir, monkeypatch):
     raw = tables.screenings(spark, sf001)
     expected = load_core(raw, keep=("lote",)).rows
     lotes = sorted(r[0] for r in raw.select("lote").distinct().collect())
     cut = lotes[len(lotes) // 3]
     ingest(spark, raw.where(F.col("lote") <= cut), scratch_dir)
     # A run stopped after its first commit, then resumed twice.
-    ingest(spark, raw, scratch_dir, batches_per_commit=50, max_commits=1)
+    load = load_jobs.load_batches
+
+    def once(*args):
+        monkeypatch.setattr(load_jobs, "load_batches", stopped)
+        load(*args)
+
+    def stopped(*args):
+        raise InterruptedError
+
+    monkeypatch.setattr(load_jobs, "load_batches", once)
+    with pytest.raises(InterruptedError):
+        ingest(spark, raw, scratch_dir, batches_per_commit=50)
+    monkeypatch.setattr(load_jobs, "load_batches", load)
     ingest(spark, raw, scratch_dir, batches_per_commit=50)
     assert ingest(spark, raw, scratch_dir) == 0
     assert same_rows(spark.read.parquet(f"{scratch_dir}/cohort"), expected)

@@ -22,6 +22,8 @@ from pyspark.sql.functions import pandas_udf
 from screenml.llm.words import joined, ngrams, words_of
 
 SLOTS = 1 << 18
+#: Slot of all pairs of a word with itself.
+REPEATED = 1
 SCALE = 20.0
 
 
@@ -58,6 +60,7 @@ def features(texts) -> tuple[np.ndarray, np.ndarray]:
         slots[:, 2 * k] = (h + np.uint64(k)) % np.uint64(SLOTS - 1) + np.uint64(1)
         pairs = ngrams(h, 2)
         slots[: len(pairs), 2 * k + 1] = (pairs + np.uint64(k)) % np.uint64(SLOTS - 1) + np.uint64(1)
+    slots[:-1, 1][words[1:] == words[:-1]] = REPEATED
     slots[last[: len(words)], 1::2] = 0
     return slots.ravel(), first * 4
 

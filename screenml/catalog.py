@@ -17,6 +17,8 @@ from screenml.plans import (
     fix_jobs,
     load_jobs,
     model_jobs,
+    patient_jobs,
+    promotion_jobs,
     raw_jobs,
     report_jobs,
     request_jobs,
@@ -55,6 +57,10 @@ JOBS = {
     "full_feature_training": model_jobs.full_feature_training,
     "per_site_models": model_jobs.per_site_models,
     "score_unlabeled_records": model_jobs.score_unlabeled_records,
+    "retrain_and_promote": promotion_jobs.retrain_and_promote,
+    "model_drift_by_batch": promotion_jobs.model_drift_by_batch,
+    "next_visit_onset": patient_jobs.next_visit_onset,
+    "deidentified_cohort": patient_jobs.deidentified_cohort,
     "prevalence_by_site": report_jobs.prevalence_by_site,
     "prevalence_rollup_region_zone": report_jobs.prevalence_rollup_region_zone,
     "prevalence_by_year": report_jobs.prevalence_by_year,
@@ -77,6 +83,7 @@ JOBS = {
     "apply_record_fixes": fix_jobs.apply_record_fixes,
     "orphan_fixes": fix_jobs.orphan_fixes,
     "fix_conflicts_report": fix_jobs.fix_conflicts_report,
+    "cohort_history": fix_jobs.cohort_history,
     "assemble_core": feature_jobs.assemble_core,
     "assemble_full": feature_jobs.assemble_full,
     "category_maps": feature_jobs.category_maps,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenml.functions.columns import all_present, parse_value, present
@@ -62,6 +62,21 @@ def typed_columns(fields: Sequence[FieldSpec]) -> list[Column]:
     return [parse_value(f.raw_name, f.kind, f.codebook).alias(f.name) for f in fields]
 
 
+def cohort_periods(states: DataFrame, fields: Sequence[FieldSpec] = CORE_FIELDS) -> DataFrame:
+    """Periods in which a record was in the cohort with the same typed values.
+
+    ``states`` has one row per record and ``valid_from``, with the raw texts from
+    then on. ``valid_to`` is exclusive, and null while the period lasts.
+    """
+    kept = all_present([f.raw_name for f in fields]) & (malformed_count(fields) == 0)
+    order = Window.partitionBy(RECORD_ID).orderBy("valid_from")
+    typed = states.select(RECORD_ID, "valid_from", F.when(kept, F.struct(*typed_columns(fields))).alias("values"))
+    changes = (typed.withColumn("_before", F.lag("values").over(order))
+               .where(~F.col("values").eqNullSafe(F.col("_before"))))
+    return (changes.withColumn("valid_to", F.lead("valid_from").over(order)).where(F.col("values").isNotNull())
+            .select(RECORD_ID, "valid_from", "valid_to", "values.*"))
+
+
 @dataclass(frozen=True)
 class Cohort:
     """A typed cohort and the complete rows it set aside as malformed."""

@@ -8,9 +8,12 @@ field, the latest correction wins, ties to the larger fix id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from screenml.operators.records import first_received
 from screenml.schema import N_RAW_FIELDS, RAW_FIELDS, RECORD_ID, RECORD_ID_POSITION
 
 
@@ -94,3 +97,31 @@ def fix_conflicts(fixes: DataFrame) -> DataFrame:
         F.col("distinct_values").cast("long"), "latest", F.col("tied_at_latest").cast("long"),
         F.col("w.fix_id").alias("winning_fix_id"), F.col("w.valor").alias("winning_valor"),
     )
+
+
+def field_history(raw: DataFrame, fixes: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """Every state that some raw fields of each record have had.
+
+    One row per record and moment at which a fix took effect: the record id,
+    ``valid_from`` and the fields' texts. A record begins with its first received
+    copy; a fix made before that takes effect then. Fixes of unknown records are
+    left out. Received rows and fixes meet in one shuffle on the record id.
+    """
+    names = {p: RAW_FIELDS[p] for p in positions}
+    received = first_received(raw.select(RECORD_ID, *names.values(), "recibido"))
+    # Each text is wrapped, so that a fix to null differs from no fix.
+    events = received.select(
+        RECORD_ID, F.col("recibido").alias("begin"), F.col("recibido").alias("at"), F.lit(None).cast("long").alias("fix_id"),
+        *[F.struct(F.col(n).alias("text")).alias(n) for n in names.values()],
+    ).unionByName(distinct_fixes(fixes).where(F.col("posicion").isin(*names)).select(
+        RECORD_ID, F.lit(None).cast("timestamp").alias("begin"), F.col("corregido").alias("at"), "fix_id",
+        *[F.when(F.col("posicion") == p, F.struct(F.col("valor").alias("text"))).alias(n) for p, n in names.items()]))
+    order = Window.partitionBy(RECORD_ID).orderBy(F.col("begin").isNull(), "at", "fix_id")
+    states = events.select(
+        RECORD_ID, "at", "fix_id", F.first("begin").over(order).alias("begin"),
+        *[F.last(n, ignorenulls=True).over(order)["text"].alias(n) for n in names.values()],
+    ).where(F.col("begin").isNotNull()).withColumn("valid_from", F.greatest("at", "begin"))
+    following = Window.partitionBy(RECORD_ID).orderBy("valid_from", F.col("fix_id").isNotNull(), "at", "fix_id")
+    return (states.withColumn("_next", F.lead("valid_from").over(following))
+            .where(F.col("_next").isNull() | (F.col("_next") > F.col("valid_from")))
+            .select(RECORD_ID, "valid_from", *names.values()))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenml.operators import fixes as X
-from screenml.schema import RECORD_ID
+from screenml.operators.cohort import cohort_periods
+from screenml.schema import CORE_FIELDS, RECORD_ID
 from screenml.session import new_run_dir
 from screenml.sources import tables
 
@@ -38,3 +39,10 @@ def orphan_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def fix_conflicts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record fields corrected more than once and the winning correction."""
     return X.fix_conflicts(tables.record_fixes(spark, data_dir))
+
+
+def cohort_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each core cohort record as corrections came in, to rebuild the cohort of any past day."""
+    states = X.field_history(tables.screenings(spark, data_dir), tables.record_fixes(spark, data_dir),
+                             [f.position for f in CORE_FIELDS])
+    return cohort_periods(states)

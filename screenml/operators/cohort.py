@@ -116,6 +116,19 @@ def load_cohort(
     return Cohort(rows, quarantine)
 
 
+def checked_cohort(raw: DataFrame, fields: Sequence[FieldSpec] = CORE_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    """Both parts of :func:`load_cohort` as one frame, for loads that store them in a single pass.
+
+    ``problem`` is null for cohort rows, and else holds the quarantine's columns.
+    """
+    bad = malformed_count(fields)
+    name, value = first_malformed(fields)
+    received = F.col("recibido") if "recibido" in raw.columns else F.lit(None).cast("timestamp")
+    problem = F.struct(received.alias("recibido"), name.alias("bad_field"), value.alias("bad_value"), bad.alias("bad_fields"))
+    return complete_cases(raw, fields).select(
+        F.col(RECORD_ID), *typed_columns(fields), *[F.col(k) for k in keep], F.when(bad > 0, problem).alias("problem"))
+
+
 def load_core(raw: DataFrame, keep: Sequence[str] = ()) -> Cohort:
     """Core cohort: seven predictors and the label."""
     return load_cohort(raw, CORE_FIELDS, keep)

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from screenml.operators.cohort import Cohort, load_cohort
+from screenml.operators.cohort import checked_cohort
 from screenml.operators.model import fit_tree, load_model, save_model, score
 from screenml.operators.split import assign_split
 from screenml.schema import CORE_FIELDS, CORE_PREDICTORS, LABEL, FieldSpec
@@ -30,10 +31,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.parquet(path)
 
 
-def write_cohort(cohort: Cohort, run_dir: str, name: str = "cohort") -> DataFrame:
-    """Store the quarantine side table and the cohort table; return the cohort."""
-    write_table(cohort.quarantine, f"{run_dir}/{name}_quarantine")
-    return write_table(cohort.rows, f"{run_dir}/{name}")
+def write_cohort(checked: DataFrame, run_dir: str, name: str = "cohort") -> DataFrame:
+    """Store a checked cohort in one pass, malformed rows in a folder of their own; return the cohort rows."""
+    marked = checked.withColumn("quarantined", F.col("problem").isNotNull())
+    marked.write.mode("errorifexists").partitionBy("quarantined").parquet(f"{run_dir}/{name}")
+    stored = checked.sparkSession.read.schema(marked.schema).parquet(f"{run_dir}/{name}")
+    return stored.where(~F.col("quarantined")).drop("problem", "quarantined")
 
 
 @dataclass
@@ -54,9 +57,7 @@ def split_cohort(spark: SparkSession, raw: DataFrame, run_dir: str,
                  fields: Sequence[FieldSpec] = CORE_FIELDS, keep: Sequence[str] = (),
                  name: str = "cohort") -> DataFrame:
     """Load, quarantine, split and store a cohort; return the stored table."""
-    cohort = load_cohort(raw, fields, keep)
-    split_rows = assign_split(cohort.rows)
-    return write_cohort(Cohort(split_rows, cohort.quarantine), run_dir, name)
+    return write_cohort(assign_split(checked_cohort(raw, fields, keep)), run_dir, name)
 
 
 def model_run(spark: SparkSession, data_dir: str, job: str,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenml.operators.chisquare import feature_tests, rank_by_p_value
-from screenml.operators.cohort import Cohort, load_cohort
+from screenml.operators.cohort import checked_cohort, load_cohort
 from screenml.operators.metrics import split_metrics
 from screenml.operators.model import fit_tree, score
 from screenml.operators.split import SPLITS, assign_split
@@ -101,8 +101,7 @@ def chi_square_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight predictors with the smallest p-values, with their statistics (written)."""
     run_dir = new_run_dir(spark, "select_features")
-    cohort = load_cohort(tables.screenings(spark, data_dir), FULL_FIELDS)
-    full = write_cohort(cohort, run_dir)
+    full = write_cohort(checked_cohort(tables.screenings(spark, data_dir), FULL_FIELDS), run_dir)
     chosen = chi_square_table(full).where("selected").drop("selected")
     return write_table(chosen, f"{run_dir}/selection")
 
@@ -120,7 +119,7 @@ def project(indexed_rows: DataFrame, slots: Sequence[int], source: str = "indexe
 def project_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each full-cohort row's indexed array cut down to the eight selected slots."""
     run_dir = new_run_dir(spark, "project_selected")
-    full = write_cohort(load_cohort(tables.screenings(spark, data_dir), FULL_FIELDS), run_dir)
+    full = write_cohort(checked_cohort(tables.screenings(spark, data_dir), FULL_FIELDS), run_dir)
     slots = _selected_slots(chi_square_table(full))
     return project(indexed(full), slots).select(RECORD_ID, LABEL, "selected")
 
@@ -132,7 +131,7 @@ def feature_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataF
     preview rows (a per-partition top-k) are transformed.
     """
     run_dir = new_run_dir(spark, "feature_preview")
-    full = write_cohort(load_cohort(tables.screenings(spark, data_dir), FULL_FIELDS), run_dir)
+    full = write_cohort(checked_cohort(tables.screenings(spark, data_dir), FULL_FIELDS), run_dir)
     slots = _selected_slots(chi_square_table(full))
     assembler, model = fit_indexer(full)
     head = full.orderBy(RECORD_ID).limit(rows)
@@ -147,8 +146,7 @@ def feature_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataF
 def selected_feature_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square selection on training rows chained with a tree on the chosen columns."""
     run_dir = new_run_dir(spark, "selected_feature_training")
-    cohort = load_cohort(tables.screenings(spark, data_dir), FULL_FIELDS)
-    full = write_cohort(Cohort(assign_split(cohort.rows), cohort.quarantine), run_dir)
+    full = write_cohort(assign_split(checked_cohort(tables.screenings(spark, data_dir), FULL_FIELDS)), run_dir)
     training = full.where(F.col("split") == "training")
     slots = _selected_slots(chi_square_table(training))
     chosen = [FULL_PREDICTORS[s] for s in slots]

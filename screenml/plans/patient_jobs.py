@@ -46,7 +46,8 @@ def next_visit_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     Patients, not records, are split, so no patient is both learnt from and judged.
     """
     run_dir = new_run_dir(spark, "next_visit_onset")
-    records = distinct_core_records(spark, data_dir).withColumn("visit_date", visit_date("fecha_consulta"))
+    records = distinct_core_records(spark, data_dir, PATIENT_ID, "fecha_consulta", *CORE_PREDICTORS, LABEL)
+    records = records.withColumn("visit_date", visit_date("fecha_consulta"))
     examples = write_table(
         assign_split(onset_examples(records), PATIENT_ID)
         .select(RECORD_ID, PATIENT_ID, "visit_date", "next_date", "onset", "split", *CORE_PREDICTORS), f"{run_dir}/examples")
@@ -93,7 +94,8 @@ def deidentified_cohort(spark: SparkSession, data_dir: str, k: int = 5, secret:
     """
     key = secret or spark.conf.get(PSEUDONYM_SECRET, None) or secrets.token_hex(32)
     sites = tables.care_sites(spark, data_dir).groupBy(F.col("sede").alias("_site")).agg(F.min("region").alias("region"))
-    records = distinct_core_records(spark, data_dir).withColumn("_site", clean_site("sede")).join(sites, "_site", "left")
+    records = distinct_core_records(spark, data_dir, PATIENT_ID, "sede", *CORE_PREDICTORS, LABEL)
+    records = records.withColumn("_site", clean_site("sede")).join(sites, "_site", "left")
     band = F.least(F.col("EDAD") - F.pmod("EDAD", F.lit(10)), F.lit(90)).cast("long")
     rows = records.select(pseudonym(F.col(PATIENT_ID), key.encode()).alias("patient"), band.alias("age_band"), "GENERO", "ETNIA",
                           "region", "GLICEMIA", "PERIMETRO_ABDOMINAL", "RCV_GLOBAL", "IMC", LABEL)

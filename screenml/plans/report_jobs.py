@@ -23,10 +23,13 @@ from screenml.sources import tables
 _KEEP = ("id_paciente", "sede", "zona", "fecha_consulta", "recibido")
 
 
-def distinct_core_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed core records with raw context fields, one per record id."""
+def distinct_core_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Typed core records with raw context fields, one per record id.
+
+    Only the named ``columns`` (all, if none are named) travel to the grouping.
+    """
     rows = load_cohort(tables.screenings(spark, data_dir), CORE_FIELDS, keep=_KEEP).rows
-    return first_received(rows)
+    return first_received(rows.select(RECORD_ID, *columns, "recibido") if columns else rows)
 
 
 def _label_counts():
@@ -44,7 +47,7 @@ def _prevalence(yes: str = "yes", known: str = "known"):
 
 def prevalence_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diabetes prevalence per matched care site, plus one row for unmatched sites."""
-    records = distinct_core_records(spark, data_dir)
+    records = distinct_core_records(spark, data_dir, "sede", LABEL)
     per_code = records.groupBy(clean_site("sede").alias("site")).agg(
         *_label_counts(), F.count_if(F.col(LABEL) == 3).alias("other")
     )
@@ -64,7 +67,7 @@ def prevalence_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prevalence_rollup_region_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prevalence by site region and patient zone, with region subtotals and a total."""
-    records = distinct_core_records(spark, data_dir)
+    records = distinct_core_records(spark, data_dir, "sede", "zona", LABEL)
     zone = F.when(present("zona"), recode("zona", ZONE)).otherwise(F.lit(0)).cast("int")
     per_code = records.groupBy(clean_site("sede").alias("site"), zone.alias("zona")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -89,7 +92,7 @@ def prevalence_rollup_region_zone(spark: SparkSession, data_dir: str) -> DataFra
 
 def prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prevalence and mean glucose per visit year (null year for undated records)."""
-    records = distinct_core_records(spark, data_dir)
+    records = distinct_core_records(spark, data_dir, "fecha_consulta", LABEL, "GLICEMIA")
     out = records.groupBy(F.year(visit_date("fecha_consulta")).alias("year")).agg(
         *_label_counts(), F.avg("GLICEMIA").alias("mean_glicemia")
     )
@@ -104,7 +107,7 @@ def prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_band_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prevalence and mean BMI per ten-year age band and sex."""
-    records = distinct_core_records(spark, data_dir)
+    records = distinct_core_records(spark, data_dir, "EDAD", "GENERO", "IMC", LABEL)
     band = (F.col("EDAD") - F.pmod(F.col("EDAD"), F.lit(10))).cast("long")
     out = records.groupBy(band.alias("band"), F.col("GENERO")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -118,7 +121,7 @@ def age_band_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_visit_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's latest core record, visit count and first visit date."""
-    records = distinct_core_records(spark, data_dir).withColumn(
+    records = distinct_core_records(spark, data_dir, "id_paciente", "fecha_consulta", "GLICEMIA", "IMC", LABEL).withColumn(
         "visit_date", visit_date("fecha_consulta")
     )
     rank = F.struct(F.col("visit_date").isNotNull(), F.col("visit_date"), F.col("recibido"),
@@ -133,7 +136,7 @@ def latest_visit_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_diabetes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients first recorded without diabetes and recorded with it at a later visit."""
-    records = (distinct_core_records(spark, data_dir)
+    records = (distinct_core_records(spark, data_dir, "id_paciente", "fecha_consulta", "GLICEMIA", LABEL)
                .select("id_paciente", visit_date("fecha_consulta").alias("d"), LABEL, "GLICEMIA")
                .where(F.col("d").isNotNull()))
     first_no = records.where(F.col(LABEL) == 2).groupBy("id_paciente").agg(
@@ -153,7 +156,7 @@ def incident_diabetes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of each core column against the visit year."""
-    records = (distinct_core_records(spark, data_dir)
+    records = (distinct_core_records(spark, data_dir, "fecha_consulta", *[f.name for f in CORE_FIELDS])
                .withColumn("year", F.year(visit_date("fecha_consulta")))
                .where(F.col("year").isNotNull()))
     columns = [f.name for f in CORE_FIELDS]
@@ -226,7 +229,7 @@ def approx_glucose_quantiles_by_site(spark: SparkSession, data_dir: str,
     shuffled for the match; the quantile summaries are mergeable partial
     aggregates, so the one very large site is summarised in parallel.
     """
-    records = distinct_core_records(spark, data_dir).select(
+    records = distinct_core_records(spark, data_dir, "sede", "GLICEMIA").select(
         clean_site("sede").alias("site"), "GLICEMIA"
     )
     sites = tables.care_sites(spark, data_dir).select(F.col("sede"))

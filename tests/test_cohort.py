@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from screenml.operators.cohort import load_core, load_full, strict_cohort
+from screenml.operators.cohort import checked_cohort, load_core, load_full, strict_cohort
+from screenml.plans.common import write_cohort
 from screenml.schema import N_RAW_FIELDS, RAW_FIELDS
 from screenml.sources.tables import RAW_SCHEMA, bind_raw, read_positional_csv
 
@@ -62,6 +63,16 @@ def test_strict_load_fails_only_on_kept_rows(spark):
         strict_cohort(dirty)
 
 
+def test_both_parts_are_stored_in_one_pass(spark, scratch_dir):
+    raw = raw_frame(spark, [{}, {"imc": "27.0", "edad": "x"}, {"diabetes": ""}, {}])
+    for name, rows in (("some", raw), ("none", raw.where("false"))):
+        kept = write_cohort(checked_cohort(rows), scratch_dir, name)
+        expected = load_core(rows)
+        assert kept.columns == expected.rows.columns and sorted(kept.collect()) == sorted(expected.rows.collect())
+    aside = spark.read.parquet(f"{scratch_dir}/some").where("quarantined = 'true'").select("id_registro", "problem.*")
+    assert aside.collect() == load_core(raw).quarantine.collect()
+
+
 def test_repeated_records_stay_repeated(spark):
     raw = raw_frame(spark, [{}, {}])
     raw = raw.withColumn("id_registro", F.lit("SAME"))

@@ -172,15 +172,28 @@ def _repeated_pieces(packs: DataFrame, length: int, bits: int) -> bytes:
     return zstandard.compress(whole.tobytes())
 
 
-def _candidates(data: np.ndarray, ends: np.ndarray, length: int, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and keys of the passages whose chosen piece may repeat."""
-    at, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+def _candidates(data: np.ndarray, ends: np.ndarray, length: int, table: np.ndarray, bits: int):
+    """Starts, keys and ranges of the passages whose chosen piece may repeat.
+
+    The range depends on the chosen piece too, so passages that share a key by
+    chance mostly part here, and the more ranges a larger corpus has, the more.
+    """
+    at, keys, ranges = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.uint32)]
     for first, own, key, chosen, _ in _passages(data, ends, length):
         slot = chosen >> np.uint64(64 - TABLE_BITS)
         marked = own & (table[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
         at.append(np.flatnonzero(marked) + first)
         keys.append(key[marked])
-    return np.concatenate(at), np.concatenate(keys)
+        ranges.append((mix(key[marked] ^ chosen[marked]) >> np.uint64(64 - bits)).astype(np.uint32))
+    return np.concatenate(at), np.concatenate(keys), np.concatenate(ranges)
+
+
+def _dealt(keys: np.ndarray, ranges: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each range that occurs, the positions of its keys, and their run."""
+    small = ranges.astype(np.uint16) if len(ranges) and ranges.max() < 1 << 16 else ranges
+    order = np.argsort(small, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(ranges[order])) + 1) if len(order) else []:
+        yield int(ranges[part[0]]), part, _run(keys[part])
 
 
 def _with_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -209,17 +222,17 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     shared = spark.sparkContext.broadcast(_repeated_pieces(packs, length, bits))
     tables: list[np.ndarray] = []
 
-    def candidates(data: bytes, sizes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def candidates(data: bytes, sizes) :
         if not tables:
             tables.append(np.frombuffer(zstandard.decompress(shared.value), np.uint8))
         whole, ends = _unpacked(data, sizes)
-        return whole, ends, *_candidates(whole, ends, length, tables[0])
+        return whole, ends, *_candidates(whole, ends, length, tables[0], bits)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for pack, data, sizes in zip(batch["pack"], batch["data"], batch["sizes"], strict=True):
-                run = _run(candidates(data, sizes)[3])
-                yield pd.DataFrame([(r, pack, front_coded(part)) for r, part in _in_ranges(run, bits)],
+                _, _, _, keys, ranges = candidates(data, sizes)
+                yield pd.DataFrame([(r, pack, front_coded(run)) for r, _, run in _dealt(keys, ranges)],
                                    columns=["range", "pack", "run"])
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
@@ -230,12 +243,14 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
 
     def cut(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = texts.iloc[0]
-        data, ends, at, keys = candidates(row["data"], row["sizes"])
+        data, ends, at, keys, ranges = candidates(row["data"], row["sizes"])
         marks = dict(zip(answers["range"], answers["marks"], strict=True))
-        repeated = [part[np.unpackbits(np.frombuffer(marks[r], np.uint8), count=len(part)).astype(bool)]
-                    for r, part in _in_ranges(_run(keys), bits)]
         step = np.zeros(len(data) + 1, np.int32)
-        hits = at[_among(keys, np.concatenate(repeated))] if repeated else at
+        hits = [at[:0]]
+        for r, part, run in _dealt(keys, ranges):
+            repeated = run[np.unpackbits(np.frombuffer(marks[r], np.uint8), count=len(run)).astype(bool)]
+            hits.append(at[part[_among(keys[part], repeated)]])
+        hits = np.concatenate(hits)
         step[hits] += 1
         step[hits + length] -= 1
         gone = np.cumsum(step[:-1]) > 0

@@ -38,7 +38,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the number of the shard, of eight, that each row belongs to."""
+    """Add the number of the shard, of eight, that each row belongs to (in place of an earlier one)."""
     return docs.withColumn("shard", sharding.shard_of(F.col("doc_id"), [1] * 8))
 
 

@@ -153,10 +153,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), passes: i
 def take_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), passes: int = 3, seed: int = 11,
              key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as the mix takes it."""
-    own = {"_source": _source_key(F.col(source)), "_size": word_count(F.col(text)), "_draw": _draw(key, text, seed)}
-    sized = stage(docs.select(*[c.alias(name[1:]) for name, c in own.items()]), "sized")
-    plan = plan_mix(sized, weights, passes).select(F.col("source").alias("_source"), F.col("size").alias("_size"),
-                                                   F.col("copies").alias("_copies"), F.col("cut").alias("_cut"))
-    copies = F.col("_copies") + (F.col("_draw") <= F.col("_cut")).cast("int")
-    return (docs.withColumns(own).join(_small(plan), ["_source", "_size"])
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns))
+    own = [_source_key(F.col(source)).alias("source"), word_count(F.col(text)).alias("size"), _draw(key, text, seed).alias("draw")]
+    plan = plan_mix(stage(docs.select(*own), "sized"), weights, passes).select("source", "size", "copies", "cut")
+    copies = F.col("copies") + (F.col("draw") <= F.col("cut")).cast("int")
+    # The document travels in a column of its own, so no name of its columns can clash.
+    return (docs.select(F.struct("*").alias("doc"), *own).join(_small(plan), ["source", "size"])
+            .select("doc", F.explode(F.array_repeat(F.lit(1), copies))).select("doc.*"))

@@ -195,9 +195,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, bits: int = 3) -> DataFrame:
     """Keep one row of each class: the one with the smallest key (null last), the first in the table among equals."""
-    staged = stage(docs.withColumns({"_row": F.monotonically_increasing_id(), "_print": fingerprint(F.col(text), shingle)}), "documents")
-    rows = staged.select("_row", F.col("_print").alias("print"), F.struct(F.col(key).isNull(), F.col(key), "_row").alias("order"))
+    # The document travels in a column of its own, so no name of its columns can clash.
+    staged = stage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"),
+                               fingerprint(F.col(text), shingle).alias("print")), "documents")
+    name = F.col("doc")[key]
+    rows = staged.select("row", "print", F.struct(name.isNull(), name, "row").alias("order"))
     classes = stage(near_duplicate_classes(rows, bits), "classes")
     best = rows.groupBy("print").agg(F.min("order").alias("order")).join(classes, "print")
-    kept = best.groupBy("class").agg(F.min("order").alias("order")).select(F.col("order._row").alias("_row"))
-    return staged.join(kept, "_row", "left_semi").drop("_row", "_print")
+    kept = best.groupBy("class").agg(F.min("order").alias("order")).select(F.col("order.row").alias("row"))
+    return staged.join(kept, "row", "left_semi").select("doc.*")

@@ -41,7 +41,7 @@ def write_cohort(checked: DataFrame, run_dir: str, name: str = "cohort") -> Data
 
 @dataclass
 class ModelRun:
-    """A stored, split cohort and the tree fitted on its training rows."""
+    """A stored, split cohort and its tree."""
 
     run_dir: str
     cohort: DataFrame
@@ -64,11 +64,15 @@ def model_run(spark: SparkSession, data_dir: str, job: str,
               fields: Sequence[FieldSpec] = CORE_FIELDS,
               features: Sequence[str] = CORE_PREDICTORS,
               keep: Sequence[str] = (), raw: DataFrame | None = None,
-              **tree_params) -> ModelRun:
-    """Load the cohort, split it by record hash, fit the tree on training rows, save it."""
+              model_path: str | None = None, **tree_params) -> ModelRun:
+    """Load the cohort, split it by record hash, fit the tree on training rows, save it.
+
+    With ``model_path``, that saved tree is used and none is fitted.
+    """
     run_dir = new_run_dir(spark, job)
     raw = raw if raw is not None else tables.screenings(spark, data_dir)
     cohort = split_cohort(spark, raw, run_dir, fields, keep)
-    model = fit_tree(cohort.where("split = 'training'"), features, LABEL, **tree_params)
-    model_path = save_model(model, f"{run_dir}/model")
+    if model_path is None:
+        model = fit_tree(cohort.where("split = 'training'"), features, LABEL, **tree_params)
+        model_path = save_model(model, f"{run_dir}/model")
     return ModelRun(run_dir, cohort, load_model(model_path), model_path, tuple(features))

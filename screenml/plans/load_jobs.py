@@ -40,14 +40,16 @@ def write_partitioned_core_cohort(spark: SparkSession, data_dir: str, out_dir: s
     """Core cohort stored by visit year (null year in its own folder), read back.
 
     With the ``out_dir`` of an earlier run, the years of this run replace theirs.
+    Malformed rows go to a fresh run folder each time.
     """
-    run_dir = out_dir or new_run_dir(spark, "write_partitioned_core_cohort")
+    run_dir = new_run_dir(spark, "write_partitioned_core_cohort")
+    table = f"{out_dir or run_dir}/cohort"
     cohort = load_core(tables.screenings(spark, data_dir), keep=("fecha_consulta",))
-    cohort.quarantine.write.mode("overwrite").parquet(f"{run_dir}/quarantine")
+    cohort.quarantine.write.parquet(f"{run_dir}/quarantine")
     rows = cohort.rows.withColumn("visit_year", F.year(visit_date("fecha_consulta")).cast("int")) \
         .drop("fecha_consulta")
-    write_partitioned_cohort(rows, f"{run_dir}/cohort")
-    return spark.read.parquet(f"{run_dir}/cohort")
+    write_partitioned_cohort(rows, table)
+    return spark.read.parquet(table)
 
 
 def loaded_batches(spark: SparkSession, ledger_path: str) -> DataFrame:

@@ -100,9 +100,9 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(metrics, f"{run.run_dir}/metrics")
 
 
-def validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE and R² of class-code predictions per split, codes taken as numbers."""
-    run = model_run(spark, data_dir, "validate_model")
+def validate_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """RMSE and R² of class-code predictions per split, codes taken as numbers (tree fitted first if none is given)."""
+    run = model_run(spark, data_dir, "validate_model", model_path=model_path)
     return _metrics_table(run).select("split", "rows", "rmse", "r2")
 
 

@@ -9,6 +9,8 @@ read back from storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,16 +87,14 @@ def stream_record_fixes_merge(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out = _out(spark, "stream_record_fixes_merge", out_dir)
     raw = T.screenings(spark, data_dir)
-    corrected = f"{out}/corrected"
     marker = f"{out}/_base_written"
-    if T.table_exists(spark, marker):
-        buckets = spark.read.parquet(marker).first()["buckets"]
-    else:
-        buckets = max(16, raw.count() // rows_per_bucket)
-    base = raw.withColumn("bucket", _bucket(buckets))
     if not T.table_exists(spark, marker):
-        base.write.mode("overwrite").partitionBy("bucket").parquet(corrected)
-        spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(marker)
+        # A fresh folder, so that what an interrupted first run left is neither read nor removed.
+        buckets, corrected = max(16, raw.count() // rows_per_bucket), f"{out}/corrected/{uuid.uuid4().hex}"
+        raw.withColumn("bucket", _bucket(buckets)).write.partitionBy("bucket").parquet(corrected)
+        spark.createDataFrame([(buckets, corrected)], "buckets int, path string").write.mode("append").parquet(marker)
+    buckets, corrected = spark.read.parquet(marker).select("buckets", "path").first()
+    base = raw.withColumn("bucket", _bucket(buckets))
     source = read_stream(spark, data_dir, "record_fixes", T.RECORD_FIXES_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -124,6 +124,9 @@ def stream_record_fixes_merge(spark: SparkSession, data_dir: str, out_dir: str |
 # ---------------------------------------------------------------- intake counts
 
 
+PARTIALS = f"site string, day date, {RECORD_ID} string, rows long, late_rows long"
+
+
 def _site_or_null(column: str = "sede"):
     return F.when(present(column), clean_site(column))
 
@@ -144,6 +147,29 @@ def _progress(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) ->
     return before, log.agg(F.max("latest")).first()[0]
 
 
+def _log_by_month(df: DataFrame, root: str, date: str, batch_id: int) -> None:
+    """Log a batch by month of ``date``, and list the dates that it holds in a small table of their own."""
+    logged = df.withColumn("month", F.trunc(date, "month"))
+    write_batch(logged.hint("rebalance", "month"), root, batch_id, "month")
+    stored = df.sparkSession.read.schema(logged.schema).parquet(f"{root}/batch_id={batch_id}")
+    write_batch(stored.select(date).distinct(), f"{root}_dates", batch_id)
+
+
+def _completed(spark: SparkSession, root: str, date: str, batch_id: int, close_after: int,
+               before: int | None, now: int) -> DataFrame | None:
+    """Logged rows of the dates that this batch completes, or adds to when complete; only their months are read."""
+    close_time = F.unix_date(date).cast("long") * F.lit(MICROS_PER_DAY) + F.lit(close_after)
+    newly = close_time > F.lit(-1 if before is None else before)
+    dates = (spark.read.parquet(f"{root}_dates")
+             .where((close_time <= F.lit(now)) & (newly | (F.col("batch_id") == batch_id)))
+             .select(date).distinct())
+    months = [r[0] for r in dates.select(F.trunc(date, "month")).distinct().collect()]  # twelve a year
+    if not months:
+        return None
+    logged = read_batches(spark, root).where(F.col("month").isin(months))
+    return logged.join(dates, date, "left_semi").drop("month")
+
+
 def stream_daily_intake_by_site(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 late_days: int = 30, settle_days: int = 1) -> DataFrame:
     """Rows, distinct records and late-visit rows per site and day of receipt.
@@ -164,24 +190,19 @@ def stream_daily_intake_by_site(spark: SparkSession, data_dir: str, out_dir: str
         partial = batch.groupBy(_site_or_null().alias("site"), utc_day("recibido").alias("day"),
                                 RECORD_ID).agg(F.count(F.lit(1)).alias("rows"),
                                                F.count_if(late).alias("late_rows"))
-        write_batch(partial, f"{out}/partials", batch_id)
+        _log_by_month(partial, f"{out}/partials", "day", batch_id)
         before, now = _progress(spark, out, batch, batch_id)
         if now is None:
             return
-        close_time = F.unix_date("day").cast("long") * F.lit(MICROS_PER_DAY) + F.lit(settle)
-        newly = (close_time <= F.lit(now)) & (close_time > F.lit(before if before is not None else -1))
-        logged = read_batches(spark, f"{out}/partials")
-        days = (logged.select("day").distinct().where(newly)
-                .unionByName(partial.select("day").distinct().where(close_time <= F.lit(now)))
-                .distinct())
-        if days.isEmpty():
+        complete = _completed(spark, f"{out}/partials", "day", batch_id, settle, before, now)
+        if complete is None:
             return
-        (_day_counts(logged.join(days, "day", "left_semi"))
+        (_day_counts(complete)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(f"{out}/closed_days"))
 
     run_until_caught_up(source, process, f"{out}/_checkpoint", "daily_intake")
-    return _day_counts(read_batches(spark, f"{out}/partials"))
+    return _day_counts(read_batches(spark, f"{out}/partials", PARTIALS))
 
 
 def _week_counts(records: DataFrame, grace_days: int) -> DataFrame:
@@ -213,24 +234,20 @@ def stream_label_counts_by_week(spark: SparkSession, data_dir: str, out_dir: str
         dated = rows.withColumn("week", week_start(visit_date("fecha_consulta"))).where(
             F.col("week").isNotNull())
         earliest = first_received(dated.select(RECORD_ID, "week", LABEL, "recibido"))
-        write_batch(earliest, f"{out}/records", batch_id)
+        _log_by_month(earliest, f"{out}/records", "week", batch_id)
         before, now = _progress(spark, out, batch, batch_id)
         if now is None:
             return
-        close_time = F.unix_date("week").cast("long") * F.lit(MICROS_PER_DAY) + F.lit(close_after)
-        newly_closed = (close_time <= F.lit(now)) & (close_time > F.lit(before if before is not None else -1))
-        touched = earliest.select("week").distinct().where(close_time <= F.lit(now))
-        logged = read_batches(spark, f"{out}/records")
-        weeks = logged.select("week").distinct().where(newly_closed).unionByName(touched).distinct()
-        if weeks.isEmpty():
+        complete = _completed(spark, f"{out}/records", "week", batch_id, close_after, before, now)
+        if complete is None:
             return
-        affected = logged.join(weeks, "week", "left_semi")
-        (_week_counts(first_received(affected), grace_days)
+        (_week_counts(first_received(complete), grace_days)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("week").parquet(f"{out}/closed_weeks"))
 
     run_until_caught_up(source, process, f"{out}/_checkpoint", "label_counts_by_week")
-    return _week_counts(first_received(read_batches(spark, f"{out}/records")), grace_days)
+    records = read_batches(spark, f"{out}/records", f"{RECORD_ID} string, week date, {LABEL} int, recibido timestamp")
+    return _week_counts(first_received(records), grace_days)
 
 
 # ---------------------------------------------------------------- request scoring
@@ -241,7 +258,7 @@ def _stream_model(spark: SparkSession, data_dir: str, out: str) -> str:
     marker = f"{out}/_model"
     if not T.table_exists(spark, marker):
         path = model_run(spark, data_dir, "stream_score_requests_model").model_path
-        spark.createDataFrame([(path,)], "path string").write.mode("overwrite").parquet(marker)
+        spark.createDataFrame([(path,)], "path string").write.mode("append").parquet(marker)
     return spark.read.parquet(marker).first()["path"]
 
 

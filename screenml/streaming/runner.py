@@ -29,9 +29,9 @@ def read_stream(spark: SparkSession, folder: str, table: str, schema: StructType
             .parquet(f"{folder}/{table}{{.parquet,-*.parquet}}"))
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, *partition_by: str) -> None:
     """Idempotent per-batch output: replaces ``root/batch_id=<n>``."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root}/batch_id={batch_id}")
 
 
 def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None],

@@ -113,3 +113,25 @@ def test_closed_days_match_final_counts(spark, sf001, scratch_dir):
     assert closed.count() > 0
     cols = ["site", "day", "rows", "records", "late_rows"]
     assert closed.select(*cols).exceptAll(final.select(*cols)).count() == 0
+
+
+def test_closing_days_reads_only_their_months(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "log")
+    day = lambda n: spark.sql(f"select date'2021-01-01' + int(id) as day, id from range({n}, {n + 1})")
+    for batch, n in enumerate((5, 40, 100, 6)):
+        S._log_by_month(day(n), root, "day", batch)
+    micros = lambda n: (18628 + n) * 86_400_000_000  # day 18628 of the epoch is 2021-01-01
+    completed = lambda batch, before, now: S._completed(spark, root, "day", batch, 0, micros(before), micros(now))
+    # Batch 3 completes day 40 and adds to day 6, which was complete; day 100 stays open.
+    rows = completed(3, 30, 50)
+    assert sorted(r.id for r in rows.collect()) == [6, 40]
+    scan = next(x for x in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in x and "month#" in x)
+    assert "month" in scan.split("PartitionFilters:")[1].split("]")[0]
+    assert completed(2, 50, 60) is None
+
+
+def test_intake_streams_of_an_empty_table(spark, scratch_dir):
+    spark.createDataFrame([], tables.RAW_SCHEMA).write.parquet(tables.table_path(scratch_dir, "screenings"))
+    out = os.path.join(scratch_dir, "out")
+    assert S.stream_daily_intake_by_site(spark, scratch_dir, f"{out}/days").count() == 0
+    assert S.stream_label_counts_by_week(spark, scratch_dir, f"{out}/weeks").count() == 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from screenml.operators.records import first_received
 from screenml.operators.requests import validate_requests
-from screenml.plans import cohort_jobs, load_jobs
+from screenml.plans import cohort_jobs, common, load_jobs, model_jobs, request_jobs
 from screenml.sources import tables
 from screenml.streaming import jobs as S
 
@@ -101,3 +101,15 @@ def test_column_types_and_target_folders(spark, sf001, scratch_dir):
 def test_stream_keeps_its_first_model(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "model-stream")
     assert S._stream_model(spark, sf001, out) == S._stream_model(spark, sf001, out)
+
+
+def test_jobs_use_a_saved_model(spark, sf001, monkeypatch):
+    saved = common.model_run(spark, sf001, "saved").model_path
+    expected = [model_jobs.validate_model(spark, sf001), request_jobs.score_requests_batch(spark, sf001)]
+
+    def fitted(*args, **params):
+        raise AssertionError("a model was fitted")
+
+    monkeypatch.setattr(common, "fit_tree", fitted)
+    assert same_rows(model_jobs.validate_model(spark, sf001, saved), expected[0])
+    assert same_rows(request_jobs.score_requests_batch(spark, sf001, saved), expected[1])

@@ -2,18 +2,23 @@
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers; those spans always count. Looser generators propose further spans,
-which may overlap. A gradient-boosted tree model learns from the proposals
-which formats and surroundings go with a strict span, and a threshold
-calibrated on held-out proposals decides which of the others are added. Null
-texts count as empty; without both kinds of proposals nothing is added.
+such as national phone numbers, addresses with the @ spelt out and identity
+numbers. Boosted trees judge them by format and surroundings. They learn from
+made-up examples and from the corpus: strict phone numbers and addresses, seen
+without the marks that only strict spans bear, are personal, and numbers that
+their surroundings name as something else are not. All other proposals have no
+label, so however many there are, none is learnt as not personal. Each kind of
+proposal has its own threshold. Null texts count as empty.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenml.llm.spans import apart_from, find_spans
@@ -30,14 +35,38 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LOOSE = {
     "loose_email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]++)++",
     "loose_phone": r"(?<![0-9])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-]?[0-9]{3,4}(?![0-9])",
-    "loose_number": r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){8,18}(?![0-9])",
     "loose_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+    "loose_number": r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){8,18}(?![0-9])",
 }
 CONTEXT = 16
 WORDS = r"(?i)tel|phone|call|fax|mobil|mail|contact|card|account|ssn|\bid\b"
-FEATURES = ("length", "digits", "letters", "dots", "dashes", "blanks", "brackets", "ats", "checksum",
-            "letter_before", "digit_before", "plus_before", "letter_after", "digit_after", "word_before",
+#: Words that name another kind of number.
+OTHER = r"(?i)\b(?:order|invoice|part|item|isbn|serial|version|build|page|batch|lot|sku|model|tracking)\b"
+DATE = r"^(?:19|20)[0-9]{2}[\x20.-]?[01][0-9][\x20.-]?[0-3][0-9]"
+FEATURES = ("length", "digits", "letters", "dots", "dashes", "blanks", "brackets", "zero_first", "digit_last", "date",
+            "letter_before", "digit_before", "letter_after", "digit_after", "word_before", "other_before",
             *LOOSE)
+#: The loose kinds whose format a strict kind shares.
+ALIKE = {"loose_email": "email", "loose_phone": "phone"}
+
+#: Made-up values: personal wherever they stand, unless their surroundings deny it, only after a contact word, or never.
+EXAMPLES = {
+    "always": ["me (at) mail (dot) com", "jo.doe [at] mail.example [dot] org", "anna_b (at) uni-x.example", "info [at] shop.co.example",
+               "x99 (at) post (dot) example", "sales-team(at)firm(dot)example"],
+    "mostly": ["(555) 010-2222", "555-010-2222", "555.010.2222", "555 010 2222", "(555) 010 2222", "123-45-6789",
+               "0555 0102222", "055-5010222", "055 5010 2222", "05 55 01 02 22", "0555-010 2222"],
+    "called": ["5550102222", "05550102222", "555010222", "555 010 222", "555.010.222", "55 501 0222"],
+    "never": ["2024-01-15 10", "20240115103000", "2024 01 15 1030", "10 20 30 40 50", "1 2 3 4 5 6 7 8 9", "978-3-16-148410-0",
+              "4111 1111 1111 1112", "7536784127813051", "100200300400500", "123.4567890", "555.0102222", "lunch @ noon. Then",
+              "tickets @ 5.50", "2 @ 1.5", "open @ 12. Bring", "look (at) 3.5"],
+}
+#: Text before and after a value, and what it says about a number.
+SURROUNDINGS = [
+    ("call ", " now", "called"), ("phone: ", ".", "called"), ("my id is ", ", yes", "called"), ("Tel. ", "\n", "called"),
+    ("", "", "open"), ("we met and ", " then", "open"), ("so (", ")", "open"), ("left; ", "; right", "open"), ("end.\n", "\nnew", "open"),
+    ("order ", " was sent", "denied"), ("part no. ", " and", "denied"), ("invoice ", ".", "denied"), ("serial ", ", ok", "denied"),
+    ("see ", "x is", "denied"), ("see k", " is", "denied"), ("sums 17, ", ", 23", "denied"),
+]
 
 
 def _digits(value: Column) -> Column:
@@ -66,65 +95,132 @@ def _count(value: Column, chars: str) -> Column:
 
 
 def _features(span: Column, before: Column, after: Column) -> list[Column]:
-    v = span["value"]
+    # Neither a spelt-out sign nor a country code tells strict spans from others.
+    v = F.regexp_replace(F.regexp_replace(span["value"], r"\x20?[(\[]at[)\]]\x20?", "@"), r"\x20?[(\[]dot[)\]]\x20?", ".")
+    before = F.regexp_replace(before, r"(?:\+[0-9]{1,3}|(?<![0-9])1)[\x20.()-]{1,2}$", "")
     flag = lambda c: c.cast("double")
+    near = lambda c: flag(c & (span["kind"] != "loose_email"))  # what stands next to an address says nothing about it
     columns = [F.char_length(v).cast("double"), _count(v, "0-9"), _count(v, "A-Za-z"), _count(v, "."), _count(v, r"\-"),
-               _count(v, r"\x20"), _count(v, r"()\[\]"), _count(v, "@"), flag(F.call_function("luhn_check", _digits(v))),
-               flag(before.rlike(r"\p{L}$")), flag(before.rlike(r"[0-9]\W*$")), flag(before.rlike(r"\+[0-9()\x20]*$")),
-               flag(after.rlike(r"^\p{L}")), flag(after.rlike(r"^\W*[0-9]")), flag(before.rlike(WORDS)),
+               _count(v, r"\x20"), _count(v, r"()\[\]"), flag(v.rlike(r"^\(?0")), flag(v.rlike("[0-9]$")), flag(v.rlike(DATE)),
+               near(before.rlike(r"\p{L}$")), near(before.rlike(r"(?:^|[^\p{L}0-9])[0-9]+\W*$")), near(after.rlike(r"^\p{L}")),
+               near(after.rlike(r"^\W*[0-9]")), near(before.rlike(WORDS)), near(before.rlike(OTHER)),
                *[flag(span["kind"] == kind) for kind in LOOSE]]
     return [c.alias(name) for name, c in zip(FEATURES, columns, strict=True)]
 
 
+def _proposed(body: Column) -> Column:
+    always = lambda v: F.lit(True)
+    return F.concat(*[find_spans(body, kind, 4 + i, pattern, always) for i, (kind, pattern) in enumerate(LOOSE.items())])
+
+
+def _surrounded(spans: Column, body: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct(
+        s.alias("span"),
+        F.substring(body, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))).alias("before"),
+        F.substring(body, s["end"] + 1, F.lit(CONTEXT)).alias("after")))
+
+
+def _known(span: Column, base: Column) -> Column:
+    """1.0 for a proposal like the strict span it overlaps, 0.0 for a number named or written as something else, else null."""
+    alike = F.lit(False)
+    for loose, strict in ALIKE.items():
+        alike |= (span["kind"] == loose) & ~apart_from(span, F.filter(base, lambda b: b["kind"] == strict))
+    other = (F.col("other_before") > F.col("word_before")) | (F.col("letter_before") + F.col("letter_after") > 0)
+    return (F.when(alike, 1.0)
+            .when(apart_from(span, base) & (span["kind"] != "loose_email") & other, 0.0))
+
+
+def made_up_examples(spark: SparkSession) -> DataFrame:
+    """Features and ``personal`` (1.0 or 0.0) of the proposals found in every example value in all surroundings."""
+    rows = []
+    for says, values in EXAMPLES.items():
+        for value in values:
+            for before, after, around in SURROUNDINGS:
+                personal = says == "always" or (says == "mostly" and around != "denied") or says == around == "called"
+                rows.append((before + value + after, float(personal)))
+    texts = F.array(*[F.struct(F.lit(text).alias("body"), F.lit(personal).alias("personal")) for text, personal in rows])
+    return (spark.range(1).select(F.inline(texts))
+            .select("personal", F.inline(_surrounded(_proposed(F.col("body")), F.col("body"))))
+            .select("personal", *_features(F.col("span"), F.col("before"), F.col("after"))))
+
+
+def _weights(sizes: dict[tuple[float, bool], int]) -> dict[tuple[float, bool], float]:
+    """Weight of one example by ``personal`` and ``found``; the weights of a class add up to 1.
+
+    Found examples weigh no more than made-up ones, neither one by one nor all together.
+    """
+    weights = {(personal, found): 1 / max(n, sizes[personal, False]) for (personal, found), n in sizes.items()}
+    totals = Counter()
+    for (personal, found), n in sizes.items():
+        totals[personal] += n * weights[personal, found]
+    return {k: w / totals[k[0]] for k, w in weights.items()}
+
+
+def _threshold(bins: list, precision: float) -> float:
+    """The score that best parts personal examples from others, where at least ``precision`` of what passes is personal."""
+    sizes, passed = Counter(), Counter()
+    for b in bins:
+        sizes[b["personal"], b["found"]] += b["n"]
+    weights = _weights(sizes)
+    best = (0.0, 1.01)
+    levels = sorted({b["bin"] for b in bins}, reverse=True)
+    for at, below in zip(levels, [*levels[1:], -1], strict=True):
+        for b in bins:
+            if b["bin"] == at:
+                passed[b["personal"]] += b["n"] * weights[b["personal"], b["found"]]
+        if passed[1.0] >= precision * (passed[1.0] + passed[0.0]):
+            # Halfway through the gap to the next lower example.
+            best = max(best, (round(passed[1.0] - passed[0.0], 9), (at + below + 1) / 100))
+    return best[1]
+
+
 def fit_proposals(proposals: DataFrame, sample_rows: int = 20_000,
-                  precision: float = 0.9) -> tuple[GBTClassificationModel, float] | None:
-    """Model and threshold from at most about ``sample_rows`` proposals.
+                  precision: float = 0.9) -> tuple[GBTClassificationModel, dict[str, float]]:
+    """Model, and threshold of each loose kind, from at most about ``sample_rows`` proposals and the made-up examples.
 
-    ``proposals`` holds the features and ``strict`` (1.0: it overlaps a strict
-    span). The threshold is the lowest score at which the given share of the
-    held-out quarter is strict. None if the sample lacks either class.
+    ``proposals`` holds the features and ``personal`` (1.0, 0.0, or null if not
+    known). A quarter of the sample is held out for the thresholds.
     """
-    total = proposals.count()
+    known = proposals.where("personal IS NOT NULL")
+    total = known.count()
     draw = F.pmod(F.xxhash64("row", "span.start", "span.kind"), F.lit(1 << 20))
-    sample = stage(proposals.where(draw < int((1 << 20) * min(1.0, sample_rows / max(total, 1))))
-                   .select(*FEATURES, "strict", (draw % 4 == 0).alias("held")), "proposals")
-    if sample.where(~F.col("held")).select("strict").distinct().count() < 2:
-        return None
+    sample = known.where(draw < int((1 << 20) * min(1.0, sample_rows / max(total, 1)))).select(
+        *FEATURES, "personal", (draw % 4 == 0).alias("held"), F.lit(True).alias("found"))
+    made_up = made_up_examples(proposals.sparkSession).select(*FEATURES, "personal", F.lit(False).alias("held"), F.lit(False).alias("found"))
+    sample = stage(sample.unionByName(made_up), "proposals")
+    sizes = {(r["personal"], r["found"]): r["count"] for r in sample.where("NOT held").groupBy("personal", "found").count().collect()}
+    weight = F.lit(0.0)
+    for (personal, found), w in _weights(sizes).items():  # at most four
+        weight = F.when((F.col("personal") == personal) & (F.col("found") == found), 1000 * w).otherwise(weight)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(sample)
-    model = GBTClassifier(labelCol="strict", maxIter=8, maxDepth=4, seed=7).fit(vectors.where(~F.col("held")))
-    bins = (model.transform(vectors.where("held"))
-            .groupBy(F.floor(vector_to_array("probability")[1] * 50).alias("bin"))
-            .agg(F.count("*").alias("n"), F.sum("strict").alias("hits")).orderBy(F.desc("bin")).collect())
-    threshold, n, hits = 1.01, 0, 0.0
-    for b in bins:  # at most 51 rows
-        n, hits = n + b["n"], hits + b["hits"]
-        if hits >= precision * n:
-            threshold = b["bin"] / 50
-    return model, threshold
+    model = GBTClassifier(labelCol="personal", weightCol="weight", maxIter=12, maxDepth=6, stepSize=0.4, seed=7).fit(
+        vectors.where("NOT held").withColumn("weight", weight))
+    kind = F.coalesce(*[F.when(F.col(k) == 1, k) for k in LOOSE])
+    bins = (model.transform(vectors.where("held OR NOT found"))
+            .groupBy(kind.alias("kind"), "personal", "found", F.floor(vector_to_array("probability")[1] * 50).alias("bin"))
+            .agg(F.count("*").alias("n")).collect())  # at most 51 rows for each kind and class
+    return model, {k: _threshold([b for b in bins if b["kind"] == k], precision) for k in LOOSE}
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = 20_000) -> DataFrame:
     """One row per document: ``key``, ``base`` and ``added`` spans (which overlap no base span)."""
     body = F.coalesce(F.col(text), F.lit(""))
-    always = lambda v: F.lit(True)
-    loose = F.concat(*[find_spans(body, kind, 4 + i, pattern, always) for i, (kind, pattern) in enumerate(LOOSE.items())])
     found = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
-                              strict_spans(body).alias("base"), loose.alias("loose"), body.alias("body"))
-                  .select("row", "key", "base", F.transform("loose", lambda s: F.struct(
-                      s.alias("span"),
-                      F.substring(F.col("body"), F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))).alias("before"),
-                      F.substring(F.col("body"), s["end"] + 1, F.lit(CONTEXT)).alias("after"))).alias("loose")), "personal")
+                              strict_spans(body).alias("base"), _proposed(body).alias("loose"), body.alias("body"))
+                  .select("row", "key", "base", _surrounded(F.col("loose"), F.col("body")).alias("loose")), "personal")
     proposals = (found.select("row", "base", F.inline("loose"))
-                 .select("row", "span", (~apart_from(F.col("span"), F.col("base"))).cast("double").alias("strict"),
-                         *_features(F.col("span"), F.col("before"), F.col("after"))))
+                 .select("row", "span", "base", *_features(F.col("span"), F.col("before"), F.col("after")))
+                 .select("row", "span", *FEATURES, apart_from(F.col("span"), F.col("base")).alias("apart"),
+                         _known(F.col("span"), F.col("base")).alias("personal")))
     none = F.array().cast(found.schema["base"].dataType)
-    fitted = fit_proposals(proposals, sample_rows)
-    if fitted is None:
-        return found.select(F.col("key").alias(key), "base", none.alias("added"))
-    model, threshold = fitted
+    model, thresholds = fit_proposals(proposals, sample_rows)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
-    added = (model.transform(vectors.transform(proposals.where("strict = 0")))
+    threshold = F.coalesce(*[F.when(F.col("span.kind") == kind, at) for kind, at in thresholds.items()])
+    # Two kinds may propose the same place, which counts once.
+    once = lambda spans: F.filter(spans, lambda s, i: (i == 0) | (F.get(spans, i - 1)["start"] != s["start"]) | (F.get(spans, i - 1)["end"] != s["end"]))
+    added = (model.transform(vectors.transform(proposals.where("apart")))
              .where(vector_to_array("probability")[1] >= threshold)
-             .groupBy("row").agg(F.collect_list("span").alias("added")))
+             .groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("added"))
+             .select("row", once(F.col("added")).alias("added")))
     return (found.join(added, "row", "left")
             .select(F.col("key").alias(key), "base", F.coalesce("added", none).alias("added")))

@@ -176,27 +176,29 @@ def _threshold(bins: list, precision: float) -> float:
 
 def fit_proposals(proposals: DataFrame, sample_rows: int = 20_000,
                   precision: float = 0.9) -> tuple[GBTClassificationModel, dict[str, float]]:
-    """Model, and threshold of each loose kind, from at most about ``sample_rows`` proposals and the made-up examples.
+    """Model, and threshold of each loose kind, from the proposals and the made-up examples.
 
     ``proposals`` holds the features and ``personal`` (1.0, 0.0, or null if not
-    known). A quarter of the sample is held out for the thresholds.
+    known). The trees learn from at most about ``sample_rows`` of them; all
+    others whose class is known, a quarter at least, decide the thresholds.
     """
     known = proposals.where("personal IS NOT NULL")
     total = known.count()
     draw = F.pmod(F.xxhash64("row", "span.start", "span.kind"), F.lit(1 << 20))
-    sample = known.where(draw < int((1 << 20) * min(1.0, sample_rows / max(total, 1)))).select(
-        *FEATURES, "personal", (draw % 4 == 0).alias("held"), F.lit(True).alias("found"))
-    made_up = made_up_examples(proposals.sparkSession).select(*FEATURES, "personal", F.lit(False).alias("held"), F.lit(False).alias("found"))
-    sample = stage(sample.unionByName(made_up), "proposals")
-    sizes = {(r["personal"], r["found"]): r["count"] for r in sample.where("NOT held").groupBy("personal", "found").count().collect()}
+    drawn = (draw < int((1 << 20) * min(1.0, sample_rows / max(total, 1)))) & (draw % 4 != 0)
+    labelled = known.select(*FEATURES, "personal", F.lit(True).alias("found"), drawn.alias("drawn"))
+    made_up = made_up_examples(proposals.sparkSession).select(*FEATURES, "personal", F.lit(False).alias("found"))
+    sample = stage(labelled.where("drawn").drop("drawn").unionByName(made_up), "proposals")
+    sizes = {(r["personal"], r["found"]): r["count"] for r in sample.groupBy("personal", "found").count().collect()}
     weight = F.lit(0.0)
     for (personal, found), w in _weights(sizes).items():  # at most four
         weight = F.when((F.col("personal") == personal) & (F.col("found") == found), 1000 * w).otherwise(weight)
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(sample)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     model = GBTClassifier(labelCol="personal", weightCol="weight", maxIter=12, maxDepth=6, stepSize=0.4, seed=7).fit(
-        vectors.where("NOT held").withColumn("weight", weight))
+        vectors.transform(sample).withColumn("weight", weight))
+    held = labelled.where("NOT drawn").drop("drawn").unionByName(sample.where("NOT found"))
     kind = F.coalesce(*[F.when(F.col(k) == 1, k) for k in LOOSE])
-    bins = (model.transform(vectors.where("held OR NOT found"))
+    bins = (model.transform(vectors.transform(held))
             .groupBy(kind.alias("kind"), "personal", "found", F.floor(vector_to_array("probability")[1] * 50).alias("bin"))
             .agg(F.count("*").alias("n")).collect())  # at most 51 rows for each kind and class
     return model, {k: _threshold([b for b in bins if b["kind"] == k], precision) for k in LOOSE}

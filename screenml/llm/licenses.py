@@ -8,6 +8,9 @@ through the same expressions. Null, empty and purely decorative texts match noth
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +44,36 @@ Permission to use, copy, modify, and/or distribute this software for any purpose
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
 ]
 
+#: Further identifiers, whose texts are not in the folder ``license_texts``.
+WITHOUT_TEXT = ["AGPL-3.0-only", "AGPL-3.0-or-later", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "EPL-2.0", "ISC", "LGPL-3.0-or-later", "MIT"]
+END = "END OF TERMS AND CONDITIONS"
+
+
+def _variants(name: str, text: str) -> set[str]:
+    """A whole text as it is also found: without its title, its appendix or the numbers of its clauses."""
+    found = {text}
+    if END in text:
+        found |= {text[: text.index(END)], text[: text.index(END) + len(END)]}
+    if name.startswith("BSD"):
+        found.add(re.sub(r"(?m)^\s*[0-9]\. ", "", text))
+    title, _, rest = text.strip().partition("\n\n")
+    if rest and "\n" not in title and len(title) < 80:
+        found |= {t.strip().partition("\n\n")[2] for t in found}
+    return found
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """Identifier and text of each file in ``license_texts``; what follows a + in a file name tells texts of one licence apart."""
+    folder = sorted(files("screenml.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt").split("+")[0], f.read_text(encoding="utf-8")) for f in folder if f.name.endswith(".txt")]
+
+
+KNOWN = [*((name, f"SPDX-License-Identifier: {name}") for name in sorted({*WITHOUT_TEXT, *(name for name, _ in whole_texts())})),
+         *whole_texts(), *KNOWN]
+
+#: Lines that name a holder; clauses that begin with the same words stay.
+HOLDER = (r"(?m)^[\s#*/;-]*+(?:copyright\b(?!\s+(?:notice|licen[cs]e|owner|holder|law|on the)|s)"
+          r"|\(c\)(?!\s+(?:you must|the licen[cs]es|representations|under patent))|©|all rights reserved)[^\n]*+$")
 #: Spellings that mean the same in a licence.
 EQUIVALENT = [(r"\blicen[cs]e?(?=s?\b|d\b)", "license"), (r"\bsub-licen[cs]e\b", "sublicense"),
               (r"\bnon-?commercial\b", "nc"), (r"https://", "http://"), (r"\bcopyright owner\b", "copyright holder")]
@@ -48,7 +81,7 @@ EQUIVALENT = [(r"\blicen[cs]e?(?=s?\b|d\b)", "license"), (r"\bsub-licen[cs]e\b",
 
 def canonical(text: Column) -> Column:
     """Letters and digits of the lower-cased text, single spaces between words."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[\s#*/;-]*+(?:copyright\b|\(c\)|©)[^\n]*+$", " ")
+    text = F.regexp_replace(F.lower(text), HOLDER, " ")
     for pattern, spelling in EQUIVALENT:
         text = F.regexp_replace(text, pattern, spelling)
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]++", " "))
@@ -56,9 +89,12 @@ def canonical(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
     """``license`` and ``digest`` of each known text."""
-    rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in known])
-    return (spark.range(1).select(F.inline(rows))
-            .select("license", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct())
+    row = lambda name, text: F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
+    texts = [row(name, variant) for name, text in known for variant in sorted(_variants(name, text))]
+    digests = (spark.range(1).select(F.inline(F.array(*texts)))
+               .select("license", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct().collect())
+    # Only digests enter the plan of the scan, not the long texts.
+    return spark.range(1).select(F.inline(F.array(*[row(*d) for d in digests]))).withColumnRenamed("text", "digest")
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",

@@ -92,7 +92,10 @@ def _train(texts: list[bytes], labels: np.ndarray, epochs: int, alpha: float = 0
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
         sample_rows: int = 16_000, tasks: int = 8, epochs: int = 3) -> np.ndarray | None:
-    """Learn from about ``sample_rows`` labelled documents at most, chosen by a hash of their key."""
+    """Learn from about ``sample_rows`` labelled documents at most, chosen by a hash of their key.
+
+    Of rows that share a key, one text is learnt, so that the sample is bounded in texts too.
+    """
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(label).cast("double").alias("_label"))
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 30))
     share = min(1.0, sample_rows / max(known.count(), 1))
@@ -105,7 +108,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     # The sample's size is bounded above, so it can be sent to every task.
     sample = (docs.select(F.col(key), F.col(text).cast("binary").alias("_text")).join(F.broadcast(chosen), key)
-              .withColumnRenamed(key, "_key"))
+              .groupBy(F.col(key).alias("_key"), "_label").agg(F.min(F.struct(F.xxhash64("_text"), "_text")).alias("_first"))
+              .select("_key", "_label", F.col("_first._text").alias("_text")))
     parts = (sample.groupBy(F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(tasks)).alias("part"))
              .applyInPandas(learn, "w binary, ones long, n long").collect())
     if not 0 < sum(p["ones"] for p in parts) < sum(p["n"] for p in parts):

@@ -38,3 +38,11 @@ def test_null_and_empty_texts_and_missing_labels(spark):
     assert [r.s for r in docs.select(quality.score(F.col("text"), None).alias("s")).collect()] == [1.0] * 3
     weights = np.zeros(quality.SLOTS + 1, np.float32)
     assert [r.s for r in docs.select(quality.score(F.col("text"), weights).alias("s")).collect()] == [0.5] * 3
+
+
+def test_a_repeated_document_is_learnt_once(spark):
+    texts = [f"{prose(i, 20)} {'good' if i % 2 else 'bad'}" for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    once = quality.fit(documents(spark, texts), labels, tasks=2)
+    often = quality.fit(documents(spark, texts + texts[:1] * 200, ids=[*range(40), *[0] * 200]), labels, tasks=2)
+    assert (once == often).all()

@@ -9,7 +9,10 @@ from screenml.llm import (
     decontamination,
     licenses,
     mixing,
+    periodic,
     personal_data,
+    prefix_forest,
+    prefix_trie,
     quality,
     repeated_text,
     secret_scan,
@@ -97,3 +100,26 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """List the known licences that documents or single lines of them state word for word."""
     return licenses.scan_licenses(_table(spark, folder, "documents"))
+
+
+def likely_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the twenty nearest others that a forest of hash prefixes finds."""
+    table = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), prefix_forest.usable(F.col("embedding")).alias("vector"))
+    return prefix_forest.search_nearest(table.where("id % 20 = 0"), table)
+
+
+def collapse_periodic_text(docs: DataFrame) -> DataFrame:
+    """Describe the runs of repeating words in each document: how many, the strongest, and digests of all and of the collapsed text."""
+    # Exponents are compared as fractions; runs come in the order that decides ties.
+    stronger = lambda a, b: F.when(a.isNull() | (b["length"] * a["period"] > a["length"] * b["period"]), b).otherwise(a)
+    best = F.reduce("runs", F.lit(None).cast(periodic.RUN), stronger)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (periodic.find_runs(docs).withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def shared_prefixes(conversations: DataFrame) -> DataFrame:
+    """List every distinct opening of the conversations, who shares it, and how much text sharing saves from there on."""
+    return prefix_trie.prefix_trie(conversations).withColumnRenamed("saved", "saved_tokens")

@@ -14,10 +14,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenml.operators.cohort import checked_cohort
+from screenml.operators.cohort import checked_cohort, load_cohort
 from screenml.operators.model import fit_tree, load_model, save_model, score
+from screenml.operators.records import first_received
 from screenml.operators.split import assign_split
-from screenml.schema import CORE_FIELDS, CORE_PREDICTORS, LABEL, FieldSpec
+from screenml.schema import CORE_FIELDS, CORE_PREDICTORS, LABEL, RECORD_ID, FieldSpec
 from screenml.session import new_run_dir
 from screenml.sources import tables
 
@@ -39,6 +40,13 @@ def write_cohort(checked: DataFrame, run_dir: str, name: str = "cohort") -> Data
     return stored.where(~F.col("quarantined")).drop("problem", "quarantined")
 
 
+def distinct_core_cohort(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """Core cohort rows of distinct records (the first received copy of each), with the raw columns ``keep``."""
+    fields = [f.raw_name for f in CORE_FIELDS]
+    columns = dict.fromkeys([RECORD_ID, *fields, *keep, "recibido"])
+    return load_cohort(first_received(tables.screenings(spark, data_dir).select(*columns)), CORE_FIELDS, keep).rows
+
+
 @dataclass
 class ModelRun:
     """A stored, split cohort and its tree."""

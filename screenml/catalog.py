@@ -36,6 +36,7 @@ JOBS = {
     "strict_parse_core": cohort_jobs.strict_parse_core,
     "strict_parse_full": cohort_jobs.strict_parse_full,
     "csv_positional_roundtrip": cohort_jobs.csv_positional_roundtrip,
+    "impute_missing_predictors": cohort_jobs.impute_missing_predictors,
     "three_way_split": model_jobs.three_way_split,
     "random_three_way_split": model_jobs.random_three_way_split,
     "label_distribution_by_split": model_jobs.label_distribution_by_split,
@@ -61,6 +62,7 @@ JOBS = {
     "model_drift_by_batch": promotion_jobs.model_drift_by_batch,
     "next_visit_onset": patient_jobs.next_visit_onset,
     "deidentified_cohort": patient_jobs.deidentified_cohort,
+    "diabetes_free_survival": patient_jobs.diabetes_free_survival,
     "prevalence_by_site": report_jobs.prevalence_by_site,
     "prevalence_rollup_region_zone": report_jobs.prevalence_rollup_region_zone,
     "prevalence_by_year": report_jobs.prevalence_by_year,
@@ -80,6 +82,7 @@ JOBS = {
     "duplicate_records_report": raw_jobs.duplicate_records_report,
     "late_arrivals_report": raw_jobs.late_arrivals_report,
     "dedupe_screenings": raw_jobs.dedupe_screenings,
+    "intake_change_points": raw_jobs.intake_change_points,
     "apply_record_fixes": fix_jobs.apply_record_fixes,
     "orphan_fixes": fix_jobs.orphan_fixes,
     "fix_conflicts_report": fix_jobs.fix_conflicts_report,
@@ -94,9 +97,13 @@ JOBS = {
     "feature_preview": feature_jobs.feature_preview,
     "selected_feature_training": feature_jobs.selected_feature_training,
     "binned_chi_square": feature_jobs.binned_chi_square,
+    "non_redundant_features": feature_jobs.non_redundant_features,
     "request_validation_report": request_jobs.request_validation_report,
     "score_requests_batch": request_jobs.score_requests_batch,
     "risk_top_k_per_site": request_jobs.risk_top_k_per_site,
+    "site_level_at_request": request_jobs.site_level_at_request,
+    "explain_predictions": request_jobs.explain_predictions,
+    "comparable_patients": request_jobs.comparable_patients,
     "write_partitioned_core_cohort": load_jobs.write_partitioned_core_cohort,
     "ingest_new_batches": load_jobs.ingest_new_batches,
     "retrain_with_fixes_delta": load_jobs.retrain_with_fixes_delta,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from screenml.operators.chisquare import feature_tests, rank_by_p_value
 from screenml.operators.cohort import checked_cohort, load_cohort
+from screenml.operators.information import choose_features, coarse
 from screenml.operators.metrics import split_metrics
 from screenml.operators.model import fit_tree, score
 from screenml.operators.split import SPLITS, assign_split
@@ -187,3 +188,13 @@ def binned_chi_square(spark: SparkSession, data_dir: str, buckets: int = 10,
         "statistic", "dof", "p_value",
     )
     return out.withColumn("selected", rank_by_p_value(k))
+
+
+def non_redundant_features(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Predictors that each tell something about diabetes that those chosen before don't, best first."""
+    run_dir = new_run_dir(spark, "non_redundant_features")
+    full = write_cohort(checked_cohort(tables.screenings(spark, data_dir), FULL_FIELDS), run_dir)
+    few = write_table(coarse(full, FULL_PREDICTORS, LABEL), f"{run_dir}/coarse")
+    rows = [(rank, slot, FULL_PREDICTORS[slot], relevance, gain)
+            for rank, (slot, relevance, gain) in enumerate(choose_features(few, FULL_PREDICTORS, LABEL, k), 1)]
+    return spark.createDataFrame(rows, "rank int, slot int, feature string, relevance double, gain double")

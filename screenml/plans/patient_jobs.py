@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from screenml.functions.columns import clean_site, visit_date
 from screenml.operators.model import fit_tree, load_model, save_model, score
 from screenml.operators.split import assign_split
+from screenml.operators.survival import survival_curve
 from screenml.schema import CORE_PREDICTORS, LABEL, PATIENT_ID, RECORD_ID
 from screenml.session import new_run_dir
 from screenml.sources import tables
 
-from .common import write_table
+from .common import distinct_core_cohort, write_table
 from .report_jobs import distinct_core_records
 
 #: Session setting with the key of the pseudonyms; Spark hides settings of such names in its logs.
@@ -61,6 +62,33 @@ def next_visit_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(RECORD_ID, PATIENT_ID, "visit_date", "next_date", "onset", "split", F.col("p1").alias("p_onset"))
 
 
+# ---------------------------------------------------------------- time until diabetes
+
+
+def times_free_of_diabetes(records: DataFrame) -> DataFrame:
+    """Per patient first seen without diabetes: ``days`` until it is found (``event``) or until last seen, and the entry's ``sede``.
+
+    ``records`` has a ``visit_date``. Patients with diabetes on or before their entry are left out.
+    """
+    day, yes = F.col("visit_date"), F.col(LABEL) == 1
+    patients = records.where(day.isNotNull()).groupBy(PATIENT_ID).agg(
+        F.min(F.when(F.col(LABEL) == 2, F.struct(day, RECORD_ID, "sede"))).alias("entry"),
+        F.min(F.when(yes, day)).alias("onset"), F.max(day).alias("last"))
+    entered = F.col("entry.visit_date")
+    return patients.where(entered.isNotNull() & (F.col("onset").isNull() | (F.col("onset") > entered))).select(
+        PATIENT_ID, F.col("entry.sede").alias("sede"), F.datediff(F.coalesce("onset", "last"), entered).alias("days"),
+        F.col("onset").isNotNull().alias("event"))
+
+
+def diabetes_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long patients of each care site stay free of diabetes, counting those not seen again up to their last visit."""
+    records = distinct_core_cohort(spark, data_dir, PATIENT_ID, "sede", "fecha_consulta")
+    people = times_free_of_diabetes(records.withColumn("visit_date", visit_date("fecha_consulta")))
+    sites = tables.care_sites(spark, data_dir).select(F.col("sede").alias("site")).distinct()
+    matched = people.join(sites, clean_site("sede") == F.col("site"), "left").select(F.col("site").alias("sede"), "days", "event")
+    return survival_curve(matched, "sede")
+
+
 # ---------------------------------------------------------------- sharing without identities
 
 

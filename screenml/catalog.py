@@ -114,6 +114,7 @@ JOBS = {
     "stream_label_counts_by_week": stream_jobs.stream_label_counts_by_week,
     "stream_score_requests": stream_jobs.stream_score_requests,
     "stream_scoring_volume_by_site_day": stream_jobs.stream_scoring_volume_by_site_day,
+    "stream_patient_alerts": stream_jobs.stream_patient_alerts,
 }
 
 

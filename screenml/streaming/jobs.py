@@ -11,19 +11,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenml.functions.columns import (
-    MICROS_PER_DAY, clean_site, micros_after_midnight, present, utc_day, visit_date, week_start,
+    MICROS_PER_DAY, all_present, clean_site, micros_after_midnight, present, utc_day, visit_date, week_start,
 )
 from screenml.operators import fixes as X
-from screenml.operators.cohort import load_core
-from screenml.operators.model import load_model
+from screenml.operators.cohort import load_core, malformed_count, typed_columns
+from screenml.operators.model import load_model, score
 from screenml.operators.records import first_received
 from screenml.plans.common import model_run
 from screenml.plans.request_jobs import score_request_frame
-from screenml.schema import LABEL, RAW_COLUMNS, RECORD_ID
+from screenml.schema import CORE_FIELDS, LABEL, PATIENT_ID, RAW_COLUMNS, RECORD_ID
 from screenml.session import new_run_dir
 from screenml.sources import tables as T
 
@@ -250,6 +250,72 @@ def stream_label_counts_by_week(spark: SparkSession, data_dir: str, out_dir: str
     return _week_counts(first_received(records), grace_days)
 
 
+# ---------------------------------------------------------------- patient alerts
+
+
+def score_records(model, rows: DataFrame) -> DataFrame:
+    """``id_registro``, ``recibido``, ``id_paciente``, ``visit_date`` and ``risk`` of raw records.
+
+    The risk is null where the date or a core predictor is missing or malformed.
+    """
+    predictors = [f for f in CORE_FIELDS if f.name != LABEL]
+    own = [RECORD_ID, "recibido", PATIENT_ID, "visit_date"]
+    dated = rows.withColumn("visit_date", visit_date("fecha_consulta"))
+    usable = F.col("visit_date").isNotNull() & all_present([f.raw_name for f in predictors]) & (malformed_count(predictors) == 0)
+    scored = score(model, dated.where(usable).select(*own, *typed_columns(predictors)), classes=(1,))
+    return scored.select(*own, F.col("p1").alias("risk")).unionByName(
+        dated.where(~F.coalesce(usable, F.lit(False))).select(*own, F.lit(None).cast("double").alias("risk")))
+
+
+def risen_risks(records: DataFrame, limit: float) -> DataFrame:
+    """Visits with a risk of ``limit`` or more whose patient was below it at the visit before.
+
+    Records are first summed up by patient and day, so a patient's window holds days.
+    """
+    visits = records.where(F.col("risk").isNotNull()).groupBy(PATIENT_ID, "visit_date").agg(F.max("risk").alias("risk_now"))
+    order = Window.partitionBy(PATIENT_ID).orderBy("visit_date")
+    return (visits.withColumns({"previous_date": F.lag("visit_date").over(order), "risk_before": F.lag("risk_now").over(order)})
+            .where((F.col("risk_now") >= limit) & (F.col("risk_before") < limit))
+            .select(PATIENT_ID, "visit_date", "previous_date", "risk_before", "risk_now"))
+
+
+SCORED = f"{RECORD_ID} string, recibido timestamp, {PATIENT_ID} string, visit_date date, risk double"
+
+
+def stream_patient_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None,
+                          limit: float = 0.5, buckets: int = 64) -> DataFrame:
+    """Warn when a patient's predicted risk of diabetes has risen to ``limit`` since the visit before.
+
+    Each micro-batch logs its scored records by a hash bucket of the patient, then
+    writes the present alerts of its patients under ``alerts``, for which it reads
+    their buckets only. A late visit can add, change or withdraw an alert: the latest
+    batch with a patient tells. The returned table is worked out from all logged
+    records, so it depends on neither order nor restarts.
+    """
+    out = _out(spark, "stream_patient_alerts", out_dir)
+    model_path = model_path or _stream_model(spark, data_dir, out)
+    source = read_stream(spark, data_dir, "screenings", T.RAW_SCHEMA)
+    columns = [RECORD_ID, PATIENT_ID, "fecha_consulta", *[f.raw_name for f in CORE_FIELDS if f.name != LABEL], "recibido"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        scored = score_records(load_model(model_path), first_received(batch.select(*columns)))
+        bucket = F.pmod(F.xxhash64(PATIENT_ID), F.lit(buckets)).cast("int")
+        write_batch(scored.withColumn("bucket", bucket).hint("rebalance", "bucket"), f"{out}/records", batch_id, "bucket")
+        logged = spark.read.schema(f"{SCORED}, batch_id long, bucket int").parquet(f"{out}/records")
+        own = logged.where(F.col("batch_id") == batch_id)
+        touched = [r[0] for r in own.select("bucket").distinct().collect()]  # at most ``buckets``
+        patients = own.select(PATIENT_ID).distinct()
+        known = logged.where(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id)).join(patients, PATIENT_ID, "left_semi")
+        alerts = risen_risks(first_received(known.drop("batch_id", "bucket")), limit)
+        # Patients without an alert are listed too, which withdraws earlier ones.
+        write_batch(patients.join(alerts, PATIENT_ID, "left"), f"{out}/alerts", batch_id)
+
+    run_until_caught_up(source, process, f"{out}/_checkpoint", "patient_alerts")
+    if not T.table_exists(spark, f"{out}/records"):
+        return risen_risks(spark.createDataFrame([], SCORED), limit)
+    return risen_risks(first_received(read_batches(spark, f"{out}/records").select(*[c.split()[0] for c in SCORED.split(", ")])), limit)
+
+
 # ---------------------------------------------------------------- request scoring
 
 

@@ -7,8 +7,9 @@ keeps its own learning rate, and slots without evidence stay at zero. Several
 tasks learn from their share of the sample, and their weights are averaged. A
 text's score is the sparse dot product of its feature shares and the weights.
 
-Null and empty texts score by the intercept alone. Without labels of both
-classes there is nothing to learn, and every text scores 1.
+Null and empty texts score by the intercept alone. With labels of one class only,
+every text scores 0 or 1 as they do; without any labels, every text scores 1. Equal
+texts score alike. A text is scored whole, however long it is.
 """
 
 from __future__ import annotations
@@ -112,8 +113,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
               .select("_key", "_label", F.col("_first._text").alias("_text")))
     parts = (sample.groupBy(F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(tasks)).alias("part"))
              .applyInPandas(learn, "w binary, ones long, n long").collect())
-    if not 0 < sum(p["ones"] for p in parts) < sum(p["n"] for p in parts):
+    ones, known = sum(p["ones"] for p in parts), sum(p["n"] for p in parts)
+    if not known:
         return None
+    if ones in (0, known):  # nothing to tell apart
+        return np.append(np.zeros(SLOTS), 30.0 if ones else -30.0).astype(np.float32)
     share_of = np.array([p["n"] for p in parts], float)
     return np.average([np.frombuffer(p["w"], np.float32) for p in parts], axis=0, weights=share_of).astype(np.float32)
 
@@ -134,9 +138,11 @@ def score(text: Column, weights: np.ndarray | None, batch_bytes: int = 1 << 22)
             if not len(at):
                 continue
             slots, first = features(values[at[0] : at[-1] + 1])
-            sums = np.concatenate([[0.0], np.cumsum(w[slots])])
-            size = np.maximum(first[1:] - first[:-1], 1)
-            out.append(SCALE * (sums[first[1:]] - sums[first[:-1]]) / size + w[SLOTS])
+            size = first[1:] - first[:-1]
+            sums = np.zeros(len(size))
+            if len(slots):  # each text is added up by itself, so equal texts score alike
+                sums[size > 0] = np.add.reduceat(w[slots], first[:-1][size > 0])
+            out.append(SCALE * sums / np.maximum(size, 1) + w[SLOTS])
         return pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate(out or [np.empty(0)]), -30, 30))))
 
     return scored(text.cast("binary"))

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from screenml.llm import quality
@@ -46,3 +47,18 @@ def test_a_repeated_document_is_learnt_once(spark):
     once = quality.fit(documents(spark, texts), labels, tasks=2)
     often = quality.fit(documents(spark, texts + texts[:1] * 200, ids=[*range(40), *[0] * 200]), labels, tasks=2)
     assert (once == often).all()
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_class(spark, label):
+    docs = documents(spark, [prose(1, 30), "", None])
+    weights = quality.fit(docs, spark.createDataFrame([(0, label)], "doc_id long, quality int"))
+    assert [round(r.s, 6) for r in docs.select(quality.score(F.col("text"), weights).alias("s")).collect()] == [label] * 3
+
+
+def test_equal_texts_score_alike(spark):
+    r = np.random.default_rng(1)
+    weights = r.standard_normal(quality.SLOTS + 1).astype(np.float32)
+    texts = [t for i in range(200) for t in (prose(i, int(r.integers(1, 90))), "the same text, again and again")]
+    scores = [s.s for s in documents(spark, texts).where("doc_id % 2 = 1").select(quality.score(F.col("text"), weights).alias("s")).collect()]
+    assert len(scores) == 200 and len(set(scores)) == 1

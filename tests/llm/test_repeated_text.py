@@ -22,14 +22,14 @@ def _plain(texts, length):
     return out
 
 
-@pytest.mark.parametrize("length", [21, 200])
-def test_matches_comparing_all_passages(spark, length):
+@pytest.mark.parametrize(("length", "key_bits"), [(21, 64), (200, 64), (200, 8)])
+def test_matches_comparing_all_passages(spark, length, key_bits):
     r = random.Random(length)
     shared = [prose(9000 + i, 60) for i in range(5)]
     texts = [None, "", "short", "a" * 450, "ab" * 150 + "c", "x" * 199, "x" * 200, prose(77, 40_000, 10**6)]
     texts += [prose(i, r.randrange(5, 200)) + r.choice(shared)[r.randrange(40) :] + prose(i + 300, 20) for i in range(60)]
     texts += [texts[-1], texts[-2] + "!"]
-    rows = repeated_text.remove_repeats(documents(spark, texts), length).collect()
+    rows = repeated_text.remove_repeats(documents(spark, texts), length, key_bits=key_bits).collect()  # short keys are shared by different passages
     assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows} == _plain(texts, length)
 
 

@@ -28,7 +28,7 @@ class Path:
 def leaf_paths(nodes: Sequence[Row], code: int) -> list[Path]:
     """Paths to all leaves, with the share of class ``code`` in each. ``nodes`` are those of ``tree_nodes``."""
     known = {n["node_id"]: n for n in nodes}
-    found, waiting = [], [(0, Path())]
+    found, waiting = [], [(0, Path())] if known else []
     while waiting:
         number, path = waiting.pop()
         node = known[number]
@@ -58,8 +58,13 @@ def _contributions(path: Path, leading: Sequence[bool], features: Sequence[str])
     return list(out.values())
 
 
-def shapley_values(paths: Sequence[Path], features: Sequence[str]) -> tuple[float, Column]:
-    """The tree's value when nothing is known, and an array of each predictor's contribution to a row's value."""
+def shapley_values(paths: Sequence[Path], features: Sequence[str]) -> tuple[float | None, Column]:
+    """The tree's value when nothing is known, and an array of each predictor's contribution to a row's value.
+
+    Both are null without paths, that is, without a tree.
+    """
+    if not paths:
+        return None, F.lit(None).cast("array<double>")
     base = sum(p.value * prod(p.shares.values()) for p in paths)
     # By leaf and case: a case is a number whose bits say which predictors lead to the leaf.
     table = [[_contributions(p, [bool(case >> i & 1) for i in range(len(p.bounds))], features) for case in range(1 << len(p.bounds))] for p in paths]

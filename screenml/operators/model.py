@@ -36,8 +36,8 @@ def tree_pipeline(features: Sequence[str] = CORE_PREDICTORS, label: str = LABEL,
 
 
 def fit_tree(training: DataFrame, features: Sequence[str] = CORE_PREDICTORS,
-             label: str = LABEL, **params) -> PipelineModel:
-    """Fit the tree on training rows.
+             label: str = LABEL, **params) -> PipelineModel | None:
+    """Fit the tree on training rows; without any there is no tree, which the functions below take as None.
 
     The label is cast to double as MLlib expects; the training frame is
     persisted for the fit's repeated passes and released afterwards.
@@ -45,17 +45,19 @@ def fit_tree(training: DataFrame, features: Sequence[str] = CORE_PREDICTORS,
     data = training.select(*features, F.col(label).cast("double").alias(label))
     data = data.persist()
     try:
-        return tree_pipeline(features, label, **params).fit(data)
+        return None if data.isEmpty() else tree_pipeline(features, label, **params).fit(data)
     finally:
         data.unpersist()
 
 
-def score(model: PipelineModel, df: DataFrame, classes: Sequence[int] = CLASS_CODES) -> DataFrame:
-    """Add ``prediction`` and one probability column ``p<code>`` per class code.
+def score(model: PipelineModel | None, df: DataFrame, classes: Sequence[int] = CLASS_CODES) -> DataFrame:
+    """Add ``prediction`` and one probability column ``p<code>`` per class code, all null without a tree.
 
     Probability vectors are indexed by class code; MLlib sizes them as the
     largest code plus one, so a code absent from training has probability 0.
     """
+    if model is None:
+        return df.select("*", *[F.lit(None).cast("double").alias(c) for c in ("prediction", *[f"p{c}" for c in classes])])
     scored = model.transform(df)
     probs = vector_to_array(F.col("probability"))
     n = F.size(probs)
@@ -71,32 +73,40 @@ def tree_of(model: PipelineModel):
     return model.stages[-1]
 
 
-def save_model(model: PipelineModel, path: str) -> str:
+def save_model(model: PipelineModel | None, path: str) -> str | None:
+    if model is None:
+        return None
     model.write().save(path)
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str | None) -> PipelineModel | None:
+    return PipelineModel.load(path) if path is not None else None
 
 
-def feature_importance(spark: SparkSession, model: PipelineModel,
+def feature_importance(spark: SparkSession, model: PipelineModel | None,
                        features: Sequence[str]) -> DataFrame:
     """Normalised total impurity decrease per predictor (0 for unused ones)."""
-    vec = tree_of(model).featureImportances.toArray()
+    vec = tree_of(model).featureImportances.toArray() if model else []
     rows = [(name, float(vec[i]) if i < len(vec) else 0.0) for i, name in enumerate(features)]
     return spark.createDataFrame(rows, "feature string, importance double")
 
 
-def tree_nodes(spark: SparkSession, model: PipelineModel, model_path: str,
+NODES = ("node_id int, left_child int, right_child int, is_leaf boolean, feature string, threshold double, impurity double, "
+         "gain double, rows double, count_1 double, count_2 double, count_3 double, prediction double")
+
+
+def tree_nodes(spark: SparkSession, model: PipelineModel | None, model_path: str | None,
                features: Sequence[str]) -> DataFrame:
     """One row per node of a saved tree, read from the model's node table.
 
     Columns: node_id, left_child, right_child (-1 for leaves), is_leaf,
     feature, threshold (rows with value <= threshold go left), impurity,
     gain, rows (training instances reaching the node), count_<code> per
-    class code and the node's predicted code.
+    class code and the node's predicted code. Without a tree there are no nodes.
     """
+    if model is None:
+        return spark.createDataFrame([], NODES)
     stage = len(model.stages) - 1
     nodes = spark.read.parquet(
         f"{model_path.rstrip('/')}/stages/{stage}_{tree_of(model).uid}/data"

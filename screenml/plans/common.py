@@ -53,8 +53,8 @@ class ModelRun:
 
     run_dir: str
     cohort: DataFrame
-    model: PipelineModel
-    model_path: str
+    model: PipelineModel | None
+    model_path: str | None
     features: tuple[str, ...]
 
     def scored(self) -> DataFrame:
@@ -75,7 +75,8 @@ def model_run(spark: SparkSession, data_dir: str, job: str,
               model_path: str | None = None, **tree_params) -> ModelRun:
     """Load the cohort, split it by record hash, fit the tree on training rows, save it.
 
-    With ``model_path``, that saved tree is used and none is fitted.
+    With ``model_path``, that saved tree is used and none is fitted. Without training
+    rows there is no tree, and predictions and metrics are null.
     """
     run_dir = new_run_dir(spark, job)
     raw = raw if raw is not None else tables.screenings(spark, data_dir)

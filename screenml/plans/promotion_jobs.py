@@ -50,7 +50,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, store: str | None =
                         before: datetime = CUT_OFF) -> DataFrame:
     """Compare the saved tree with one fitted on all training rows; promote the new one if it is more accurate.
 
-    Both score the whole validation split. The saved tree stays on a tie.
+    Both score the whole validation split. The saved tree stays on a tie. A tree without
+    training rows has null metrics and gives way to any other.
     """
     run_dir = new_run_dir(spark, "retrain_and_promote")
     store = store or f"{run_dir}/store"
@@ -64,7 +65,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, store: str | None =
     metrics = write_table(M.split_metrics(scored[0].unionByName(scored[1]), by="model", groups=("saved", "retrained")),
                           f"{run_dir}/compared")
     accuracy = {r["model"]: r["accuracy"] for r in metrics.collect()}
-    better = accuracy["saved"] is not None and accuracy["retrained"] > accuracy["saved"]
+    better = accuracy["retrained"] is not None and (accuracy["saved"] is None or accuracy["retrained"] > accuracy["saved"])
     new = F.col("model") == "retrained"
     result = write_table(metrics.select(
         "model", F.when(new, F.lit(new_rows)).otherwise(F.lit(saved["training_rows"])).cast("long").alias("training_rows"),

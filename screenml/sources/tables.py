@@ -97,13 +97,15 @@ def read_screenings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_positional_csv(
-    spark: SparkSession, path: str, encoding: str = "UTF-8", header: bool = True
+    spark: SparkSession, path: str, encoding: str = "UTF-8", header: bool = True, line_breaks: bool = True
 ) -> DataFrame:
     """Read a raw screenings CSV export (all text) and bind fields by position.
 
     An empty field and a quoted ``""`` both read as null; a single space is
     kept as text. Quoted fields may hold line breaks and doubled quotes.
-    ``encoding`` matters for accented codes such as RIÑON.
+    ``encoding`` matters for accented codes such as RIÑON. A file whose fields may
+    hold line breaks is read by one task; set ``line_breaks`` to False where they
+    don't, and many tasks share a large file.
     """
     df = (
         spark.read.option("header", header)
@@ -112,7 +114,7 @@ def read_positional_csv(
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("escape", '"')
         .csv(path)
     )

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from screenml.operators.cohort import checked_cohort, load_core, load_full, strict_cohort
 from screenml.plans.common import write_cohort
 from screenml.schema import N_RAW_FIELDS, RAW_FIELDS
-from screenml.sources.tables import RAW_SCHEMA, bind_raw, read_positional_csv
+from screenml.sources.tables import (
+    RAW_SCHEMA, bind_raw, read_positional_csv, read_screenings, table_path, write_positional_csv,
+)
 
 GOOD = {
     "edad": "54", "id_registro": "R1", "genero": "1", "etnia": "Mestizo", "zona": "Urbana",
@@ -104,3 +106,16 @@ def test_csv_source_reads_by_position(spark, scratch_dir):
     damaged = load_full(read_positional_csv(spark, latin)).rows.first()
     assert damaged["ESTADO_IRC"] == 6
     assert load_full(read_positional_csv(spark, latin, encoding="ISO-8859-1")).rows.first()["ESTADO_IRC"] == 5
+
+
+def test_csv_without_line_breaks_is_shared_by_tasks(spark, sf001, scratch_dir):
+    raw = read_screenings(spark, table_path(sf001, "screenings")).where("coalesce(observaciones, '') not like '%\n%'")
+    write_positional_csv(raw.coalesce(1), scratch_dir + "/raw")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        shared, whole = (read_positional_csv(spark, scratch_dir + "/raw", line_breaks=b) for b in (False, True))
+        tasks = lambda df: df.select(F.spark_partition_id()).distinct().count()
+        assert tasks(shared) > 2 and tasks(whole) == 1
+        assert shared.exceptAll(whole).count() == 0 and shared.count() == whole.count() == raw.count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -45,3 +45,9 @@ def test_statistics_match_a_plain_contingency_table(spark, sf001):
         n = len(full)
         statistic = sum((cells[v, y] - a * b / n) ** 2 / (a * b / n) for v, a in values.items() for y, b in labels.items())
         assert test["statistic"] == pytest.approx(statistic, rel=1e-9, abs=1e-6)
+
+
+def test_preview_shows_the_first_records(spark, sf001):
+    selected = {r["id_registro"]: r["selected"] for r in feature_jobs.project_selected(spark, sf001).collect()}
+    every = sorted((r["id_registro"], r["features"]) for r in feature_jobs.assemble_full(spark, sf001).collect())
+    assert sorted(tuple(r) for r in feature_jobs.feature_preview(spark, sf001).collect()) == [(key, x, selected[key]) for key, x in every[:20]]

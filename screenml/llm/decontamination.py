@@ -6,16 +6,20 @@ block value, the items within a few bits of it: if two fingerprints differ in at
 most ``RADIUS`` bits, one block differs in at most ``BLOCK_RADIUS``. What the
 index returns within the radius is verified exactly, by the weighted Jaccard
 similarity of the shingles (each weighs as often as it occurs). Letter case is
-ignored.
+ignored. A long document is searched in overlapping pieces, and a large benchmark in
+turns, each a pass of its own, so a task holds the index of one turn at a time.
 
 Windows that hold too few shingles of any item at all cannot reach the
 similarity and are never hashed; this loses nothing. A document shorter than an
 item is one window. Texts of fewer than five words are a single shingle. Null or
-empty texts, in either table, match nothing.
+empty texts, in either table, match nothing. Of equally similar windows the first
+counts. Rows that repeat are judged alike, each by itself; an empty table, on either
+side, gives no leaks.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from collections import defaultdict
 
@@ -25,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from screenml.llm.staging import stage
 from screenml.llm.words import joined, ngrams, words_of
 
 SHINGLE = 5
@@ -33,6 +38,8 @@ BLOCK_RADIUS = 3
 RADIUS = len(BLOCKS) * (BLOCK_RADIUS + 1) - 1
 #: Items sent to the tasks at once; a larger benchmark is searched in several turns.
 ITEMS = 1024
+#: Shingles of a document whose windows are compared at once (about 300 bytes each).
+PIECE = 1 << 18
 LEAKS = "array<struct<item_id:long,similarity:double,first_word:int>>"
 
 
@@ -90,15 +97,24 @@ class ItemIndex:
         close = np.bitwise_count(prints[i] ^ self.prints[items[j]]) <= RADIUS
         return i[close], items[j[close]]
 
-    def search(self, own: np.ndarray) -> list[tuple[int, float, int]]:
+    def search(self, own: np.ndarray, piece: int = PIECE) -> list[tuple[int, float, int]]:
         """Items that a document's shingles hold: id, similarity and first word of the best window."""
+        longest = int(self.sizes.max()) if len(self.sizes) else 0
+        best: dict[int, tuple[float, int]] = {}
+        for at in range(0, max(1, len(own) - longest + 1), piece):
+            for item, (similarity, start) in self._best(own[at : at + piece + longest]).items():
+                if item not in best or similarity > best[item][0]:
+                    best[item] = (similarity, start + at)
+        return [(self.ids[item], s, start) for item, (s, start) in sorted(best.items())]
+
+    def _best(self, own: np.ndarray) -> dict[int, tuple[float, int]]:
         maybe = np.flatnonzero(self.filter[own >> np.uint64(44)])
         if not len(maybe):
-            return []
+            return {}
         at = np.minimum(np.searchsorted(self.known, own[maybe]), len(self.known) - 1)
         maybe = maybe[self.known[at] == own[maybe]]
         if not len(maybe):
-            return []
+            return {}
         hits = np.zeros(len(own) + 1, np.int64)
         hits[maybe + 1] = 1
         hits = np.cumsum(hits)
@@ -123,23 +139,23 @@ class ItemIndex:
                 similarity = shared / (size + window - shared)
                 if similarity >= self.similarity and similarity > best[item][0]:
                     best[item] = (float(similarity), start)
-        return [(self.ids[item], s, start) for item, (s, start) in sorted(best.items()) if s]
+        return {item: found for item, found in best.items() if found[0]}
 
 
 def leaked_items(text: Column, benchmark: DataFrame, item: str = "item_id", item_text: str = "text",
-                 similarity: float = 0.8) -> Column:
-    """Benchmark items that a text column holds, as an array of structs.
+                 similarity: float = 0.8, items: int = ITEMS) -> list[Column]:
+    """Benchmark items that a text column holds, as arrays of structs, one column for each turn.
 
-    The benchmark is read in turns of at most about ``ITEMS`` items.
+    A turn searches at most about ``items`` items.
     """
     rows = benchmark.select(F.col(item).alias("item"), F.lower(F.col(item_text)).cast("binary").alias("text")).where("text is not null")
-    turns = max(1, math.ceil(rows.count() / ITEMS))
+    turns = max(1, math.ceil(rows.count() / items))
     found = []
     for turn in range(turns):
-        part = rows.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn).orderBy("item", "text").collect()
+        part = rows.where(F.pmod(F.xxhash64("text", "item"), F.lit(turns)) == turn).orderBy("item", "text").collect()
         shared = benchmark.sparkSession.sparkContext.broadcast(([r["item"] for r in part], [bytes(r["text"]) for r in part]))
         found.append(_searcher(shared, similarity)(F.lower(text).cast("binary")))
-    return found[0] if turns == 1 else F.concat(*found)
+    return found
 
 
 def _searcher(shared, similarity: float):
@@ -159,12 +175,17 @@ def _searcher(shared, similarity: float):
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-               similarity: float = 0.8) -> DataFrame:
+               similarity: float = 0.8, items: int = ITEMS) -> DataFrame:
     """One row per document and leaked item: ``key``, ``item_id``, ``similarity``, ``first_word``."""
-    found = leaked_items(F.col(text), benchmark, similarity=similarity)
-    return docs.select(key, found.alias("_leaks")).select(key, F.inline("_leaks"))
+    turns = [docs.select(key, leaks.alias("_leaks")).select(key, F.inline("_leaks"))
+             for leaks in leaked_items(F.col(text), benchmark, similarity=similarity, items=items)]
+    if len(turns) == 1:
+        return turns[0]
+    return functools.reduce(DataFrame.unionByName, [stage(found, "leaks") for found in turns])
 
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame, text: str = "text", similarity: float = 0.8) -> DataFrame:
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, text: str = "text", similarity: float = 0.8, items: int = ITEMS) -> DataFrame:
     """Documents that hold no benchmark item, unchanged."""
-    return docs.where(F.size(leaked_items(F.col(text), benchmark, similarity=similarity)) == 0)
+    for turn, leaks in enumerate(leaked_items(F.col(text), benchmark, similarity=similarity, items=items)):
+        docs = (stage(docs, "clean") if turn else docs).where(F.size(leaks) == 0)
+    return docs

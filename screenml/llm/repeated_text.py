@@ -273,7 +273,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     spare = F.col("spare") & (F.octet_length("text") >= length)
     packs = stage(rows.where(~spare).select("key", "text", "copied").mapInPandas(pack, schema)
                   .withColumn("pack", F.monotonically_increasing_id()), "packs", "none")
-    bits = min(20, max(6, (packs.count() // 4).bit_length()))
+    bits = min(20, max(2, (packs.count() // 4).bit_length()))  # about four packs' worth a range
     shared = spark.sparkContext.broadcast(_repeated_pieces(packs, length, bits))
     tables: list[np.ndarray] = []
 

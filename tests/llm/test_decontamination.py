@@ -39,11 +39,23 @@ def test_finds_what_comparing_all_windows_finds(spark):
     assert {r.doc_id for r in d.drop_leaking(documents(spark, texts), benchmark).collect()} == clean
 
 
-def test_large_benchmarks_are_searched_in_turns(spark, monkeypatch):
-    monkeypatch.setattr(d, "ITEMS", 4)
+def test_large_benchmarks_are_searched_in_turns(spark):
     items = [prose(i, 30) for i in range(20)]
+    docs = documents(spark, [*items, prose(900, 200)])
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in d.find_leaks(documents(spark, items), benchmark).collect()} == {(i, i) for i in range(20)}
+    assert {(r.doc_id, r.item_id) for r in d.find_leaks(docs, benchmark, items=4).collect()} == {(i, i) for i in range(20)}
+    kept = d.drop_leaking(docs, benchmark, items=4)
+    assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [20]
+
+
+def test_long_texts_are_searched_in_pieces():
+    items = [prose(1000 + i, 10 + 7 * i).encode() for i in range(12)]
+    index = d.ItemIndex(list(range(12)), items, 0.8)
+    texts = [b" ".join([prose(i, 40 * i).encode(), items[i], prose(i + 50, 90).encode(), items[i - 1], items[i]]) for i in range(12)]
+    for own in d.shingles([*texts, b"a b", items[3][:-4]]):
+        assert index.search(own, 32) == index.search(own) == index.search(own, 10**9)
+    text = (prose(7, 200_000, 10**6) + " ").encode() * 4 + items[5]  # very long, the item at its end
+    assert [(i, s) for i, s, _ in index.search(d.shingles([text])[0])] == [(5, 1.0)]
 
 
 def test_empty_tables(spark):

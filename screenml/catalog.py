@@ -83,6 +83,7 @@ JOBS = {
     "late_arrivals_report": raw_jobs.late_arrivals_report,
     "dedupe_screenings": raw_jobs.dedupe_screenings,
     "intake_change_points": raw_jobs.intake_change_points,
+    "field_rules": raw_jobs.field_rules,
     "apply_record_fixes": fix_jobs.apply_record_fixes,
     "orphan_fixes": fix_jobs.orphan_fixes,
     "fix_conflicts_report": fix_jobs.fix_conflicts_report,

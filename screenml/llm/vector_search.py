@@ -1,15 +1,19 @@
-"""Exact top-k search by inner product with score bounds.
-
-Dimensions play the part of query terms. Within a shard of vectors, each
-dimension adds at most its weight times the shard's extreme value. A query first
-adds up its essential dimensions, those with the widest bounds, for all vectors;
-the others are looked up only for vectors that can still reach the k-th best
-score so far. Shards return their best, which are merged. Queries go out in
-blocks of bounded size, each against all vectors.
+"""Exact top-k search by inner product with MaxScore.
+
+Dimensions play the part of query terms. Vectors are searched in blocks of similar
+ones. Within a block, a dimension's products with the query lie between two bounds.
+The first block gives a query its first k results and with them a threshold. From
+then on, the dimensions of a block with the narrowest bounds are non-essential: a
+vector that does no better than the block's worst in all others cannot reach the
+threshold. The essential dimensions are added up for the whole block; the others
+are looked up, widest first, only for vectors that can still compete. A block in
+which no dimension is essential is skipped. Shards return their best, which are
+merged. Queries go out in groups of bounded size, each against all vectors.
 
 Vectors that are null or hold a null or non-finite component take no part, nor
 do rows without an id; vectors of different length are not compared. Each query
-row is answered by itself, and rows with its id are not among its results.
+row is answered by itself, and rows with its id are not among its results. Ties go
+to the smaller id. Without queries or vectors the result is empty.
 """
 
 from __future__ import annotations
@@ -25,7 +29,8 @@ from pyspark.sql.window import Window
 from screenml.llm.staging import stage
 
 QUERIES = 8192
-STEP = 16
+BLOCK = 512
+STEP = 8
 _EXACT = 2.0**53
 _LONG = 2**63 - 1
 
@@ -53,27 +58,42 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return scores[order], ids[order]
 
 
+def _blocks(vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """Positions of similar vectors: those that point furthest along the same axis lie together."""
+    if not vectors.shape[1]:
+        yield np.arange(len(vectors))
+        return
+    furthest = np.abs(vectors).argmax(axis=1)
+    side = vectors[np.arange(len(vectors)), furthest] > 0
+    yield from np.array_split(np.lexsort((side, furthest)), -(-len(vectors) // BLOCK))
+
+
 def _search(shard: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, held, k: int):
-    """The k best of ``held`` and the shard. ``shard`` has a row per dimension."""
+    """The k best of ``held`` and a block of vectors. ``shard`` has a row per dimension."""
+    vectors, low, high = shard
     scores, found = held
+    ends = query * low, query * high
+    least, most = np.minimum(*ends), np.maximum(*ends)
+    order = np.argsort((most - least).astype(np.float64), kind="stable")
     floor = scores[-1] if len(scores) == k else None
-    ends = np.stack([query * shard.min(axis=1), query * shard.max(axis=1)])
-    most = ends.max(axis=0)
-    order = np.argsort(-(most - ends.min(axis=0)).astype(np.float64), kind="stable")
-    rest = most.sum()
-    alive, sums = np.flatnonzero(ids != own), None
-    for at in range(0, len(order), STEP):
-        part = order[at : at + STEP]
-        values = query[part] @ (shard[part] if sums is None else shard[np.ix_(part, alive)])
-        sums = values[alive] if sums is None else sums + values
-        rest = rest - most[part].sum()
+    others = 0  # how many dimensions are not essential
+    if floor is not None:
+        others = int((np.cumsum((most - least)[order]) < floor - least.sum()).sum())
+        if others == len(order) and others:
+            return held
+    essential, rest = order[others:], order[:others][::-1]
+    alive, left = np.flatnonzero(ids != own), most[rest].sum()
+    sums = (query[essential] @ vectors[essential] if len(essential) else np.zeros(len(ids)))[alive]
+    for at in range(0, len(rest) + STEP, STEP):
         if floor is not None:
-            still = sums + rest >= floor
+            still = sums + left >= floor
             alive, sums = alive[still], sums[still]
         if not len(alive):
             return held
-    if sums is None:
-        sums = np.zeros(len(alive))
+        part = rest[at : at + STEP]
+        if len(part):
+            sums = sums + query[part] @ vectors[np.ix_(part, alive)]
+            left = left - most[part].sum()
     return _best(np.concatenate([scores, sums]), np.concatenate([found, ids[alive]]), k)
 
 
@@ -88,13 +108,16 @@ def _shard_search(shared, k: int):
             for n, rows in batch.groupby(lengths):
                 if n not in queries:
                     continue
-                shard, (asked, at) = np.ascontiguousarray(_matrix(rows["vector"]).T), queries[n]
+                shard, (asked, at) = _matrix(rows["vector"]), queries[n]
                 if shard.dtype != asked.dtype or (shard.size and np.abs(shard).max() * np.abs(asked).max() * n >= _EXACT):
                     exact = lambda m: np.array([[int(x) for x in row] for row in m], object).reshape(m.shape)
                     shard, asked = exact(shard), exact(asked)
                 ids = rows["id"].to_numpy(np.int64)
-                for q, i in zip(asked, at, strict=True):
-                    held[i] = _search(shard, ids, q, own[i], held[i], k)
+                for part in _blocks(shard):
+                    block = np.ascontiguousarray(shard[part].T)
+                    bounded = block, block.min(axis=1), block.max(axis=1)
+                    for q, i in zip(asked, at, strict=True):
+                        held[i] = _search(bounded, ids[part], q, own[i], held[i], k)
         for i, (scores, ids) in enumerate(held):
             if len(ids):
                 yield pd.DataFrame({"number": numbers[i], "query_id": own[i], "vec_id": ids,

@@ -4,6 +4,7 @@ A text, and each of its lines, is reduced to a canonical form: lower case,
 copyright lines dropped, equivalent spellings unified, punctuation removed. Its
 SHA-256 is then joined to the digests of known licence texts and notices, put
 through the same expressions. Null, empty and purely decorative texts match nothing.
+Rows that repeat are looked up each by itself; an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -8,7 +8,8 @@ made-up examples and from the corpus: strict phone numbers and addresses, seen
 without the marks that only strict spans bear, are personal, and numbers that
 their surroundings name as something else are not. All other proposals have no
 label, so however many there are, none is learnt as not personal. Each kind of
-proposal has its own threshold. Null texts count as empty.
+proposal has its own threshold. Null texts count as empty. Rows that repeat get a row
+each, with the same spans; an empty table gives an empty result.
 """
 
 from __future__ import annotations

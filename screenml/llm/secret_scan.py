@@ -5,7 +5,8 @@ over the distinct repositories and owners that hold it: a value copied widely is
 a published example, any other looks live. Copies and near copies of one
 document count once, as a mirrored document publishes nothing. Besides the three
 strict kinds, long mixed tokens are proposed too; they join the result only if
-they look live. Null texts count as empty, a null owner as one owner.
+they look live. Null texts count as empty, a null owner as one owner. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations

@@ -224,10 +224,9 @@ def approx_glucose_quantiles_by_site(spark: SparkSession, data_dir: str,
                                      accuracy: int = 10_000) -> DataFrame:
     """Approximate glucose quartiles and 95th percentile per matched site.
 
-    Records are matched to the site register through a broadcast join (the
-    register is small and its size is measured), so the record side is not
-    shuffled for the match; the quantile summaries are mergeable partial
-    aggregates, so the one very large site is summarised in parallel.
+    Spark chooses how to join the site register by its measured size. The
+    quantile summaries are mergeable partial aggregates, so the one very large
+    site is summarised in parallel.
     """
     records = distinct_core_records(spark, data_dir, "sede", "GLICEMIA").select(
         clean_site("sede").alias("site"), "GLICEMIA"

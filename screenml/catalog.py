@@ -47,6 +47,7 @@ JOBS = {
     "predict_validation": model_jobs.predict_validation,
     "confusion_matrix": model_jobs.confusion_matrix,
     "calibration_by_probability": model_jobs.calibration_by_probability,
+    "calibrated_risk": model_jobs.calibrated_risk,
     "roc_auc_validation": model_jobs.roc_auc_validation,
     "metrics_by_site": model_jobs.metrics_by_site,
     "feature_importance": model_jobs.feature_importance,

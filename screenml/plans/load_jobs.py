@@ -1,29 +1,30 @@
 """Incremental and partitioned loads of the core cohort, and retraining after fixes.
 
-Batch ingestion is exactly-once by construction: the cohort table is
-partitioned by load batch (``lote``) and each write replaces exactly the
-batch partitions it carries (dynamic partition overwrite). Retrying a batch
-therefore rewrites it instead of appending it twice. A ledger table records
-the batches whose write has committed; a stopped run resumes from it.
+Batch ingestion is exactly-once by construction: every load writes a folder of
+its own, and a ledger table then records the folder and its batches (``lote``)
+in one append. Only recorded folders are read, so what a stopped run left behind
+counts for nothing, and its batches are loaded again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenml.functions.columns import visit_date
 from screenml.operators import fixes as X
-from screenml.operators.cohort import load_core
+from screenml.operators.cohort import checked_cohort, load_core
 from screenml.operators.metrics import split_metrics
+from screenml.schema import CORE_FIELDS, RECORD_ID
 from screenml.session import new_run_dir
 from screenml.sources import tables
 
-from .common import model_run
+from .common import model_run, write_table
 
-LEDGER_SCHEMA = "lote bigint, loaded_at timestamp"
+LEDGER_SCHEMA = "lote bigint, load string, loaded_at timestamp"
 
 
 def _replace_partitions(df: DataFrame, path: str, partition: str) -> None:
@@ -52,46 +53,71 @@ def write_partitioned_core_cohort(spark: SparkSession, data_dir: str, out_dir: s
     return spark.read.parquet(table)
 
 
-def loaded_batches(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """Batches recorded in the ledger (empty when the ledger does not exist yet)."""
-    if not tables.table_exists(spark, ledger_path):
-        return spark.createDataFrame([], LEDGER_SCHEMA).select("lote")
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("lote").distinct()
+def _ledger(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Loaded batches and the load that holds each; empty before the first load."""
+    path = f"{table_dir}/_batches"
+    if not tables.table_exists(spark, path):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
-def load_batches(raw: DataFrame, target: str, quarantine: str, ledger: str,
-                 batches: list[int]) -> None:
-    """Load the given batches: write cohort and quarantine partitions, then the ledger."""
-    cohort = load_core(raw.where(F.col("lote").isin(batches)), keep=("lote",))
-    # Rebalancing gathers small batches and spreads a large one over several tasks.
-    _replace_partitions(cohort.rows.hint("rebalance", "lote"), target, "lote")
-    _replace_partitions(cohort.quarantine.hint("rebalance", "lote"), quarantine, "lote")
-    now = _dt.datetime.now(_dt.timezone.utc)
-    (raw.sparkSession.createDataFrame([(int(b), now) for b in batches], LEDGER_SCHEMA)
-     .coalesce(1).write.mode("append").parquet(ledger))
+def _loaded(spark: SparkSession, table_dir: str) -> DataFrame:
+    root = f"{table_dir}/cohort"
+    loads = [r["load"] for r in _ledger(spark, table_dir).select("load").distinct().collect()]  # one for each commit
+    empty = spark.createDataFrame([], tables.RAW_SCHEMA)
+    schema = checked_cohort(empty, CORE_FIELDS, keep=("lote",)).schema.add("load", "string").add("quarantined", "boolean")
+    if not loads:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/load={name}" for name in sorted(loads)])
 
 
-def ingest(spark: SparkSession, raw: DataFrame, table_dir: str, batches_per_commit: int = 4096) -> int:
+def loaded_cohort(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cohort rows of all recorded loads, with their ``lote``."""
+    return _loaded(spark, table_dir).where("NOT quarantined").drop("problem", "load", "quarantined")
+
+
+def loaded_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Malformed rows of all recorded loads: record id, ``lote`` and what is wrong."""
+    return _loaded(spark, table_dir).where("quarantined").select(RECORD_ID, "lote", "problem.*")
+
+
+def record_load(batches: DataFrame, table_dir: str, load: str) -> None:
+    """Make a written load count, with one file in the ledger."""
+    now = F.lit(_dt.datetime.now(_dt.timezone.utc))
+    (batches.select("lote", F.lit(load).alias("load"), now.alias("loaded_at"))
+     .coalesce(1).write.mode("append").parquet(f"{table_dir}/_batches"))
+
+
+def load_batches(raw: DataFrame, table_dir: str, batches: DataFrame) -> None:
+    """Load the given batches in one pass over ``raw``, cohort and malformed rows side by side."""
+    load = uuid.uuid4().hex
+    rows = checked_cohort(raw.join(batches, "lote", "left_semi"), CORE_FIELDS, keep=("lote",))
+    (rows.withColumn("quarantined", F.col("problem").isNotNull())
+     .write.mode("errorifexists").partitionBy("quarantined").parquet(f"{table_dir}/cohort/load={load}"))
+    record_load(batches, table_dir, load)
+
+
+def ingest(spark: SparkSession, raw: DataFrame, table_dir: str, batches_per_commit: int = 100_000) -> int:
     """Append every unloaded batch of ``raw`` to the cohort table in ``table_dir``.
 
     Batches are taken in increasing ``lote`` order, ``batches_per_commit`` per
-    write. Returns the number of batches loaded. Safe to rerun or resume at
-    any point: committed batches are skipped, a half-written batch is
-    rewritten whole, and with no new batch nothing changes.
+    load. Returns the number of batches loaded. Safe to rerun or resume at
+    any point: recorded batches are skipped, those of a stopped load are loaded
+    anew, and with no new batch nothing changes. Batches that arrive during a run wait
+    for the next.
     """
-    target, quarantine, ledger = (f"{table_dir}/cohort", f"{table_dir}/quarantine",
-                                  f"{table_dir}/_batches")
-    done = 0
+    pending = write_table(raw.select("lote").distinct().join(_ledger(spark, table_dir), "lote", "left_anti"),
+                          f"{new_run_dir(spark, 'ingest')}/pending")
+    rest, done = pending, 0
     while True:
-        pending = (raw.select("lote").distinct()
-                   .join(loaded_batches(spark, ledger), "lote", "left_anti")
-                   .orderBy("lote").limit(batches_per_commit))
-        ids = [r["lote"] for r in pending.collect()]
-        if ids:
-            load_batches(raw, target, quarantine, ledger, ids)
-            done += len(ids)
-        if len(ids) < batches_per_commit:
+        first, last, n = (rest.orderBy("lote").limit(batches_per_commit)
+                          .agg(F.min("lote"), F.max("lote"), F.count("*")).first())
+        if not n:
             return done
+        # The range lets the scan skip what holds only other batches.
+        taken = F.col("lote").between(first, last)
+        load_batches(raw.where(taken), table_dir, pending.where(taken))
+        rest, done = pending.where(F.col("lote") > last), done + n
 
 
 def ingest_new_batches(spark: SparkSession, data_dir: str, initial_through: int | None = None) -> DataFrame:
@@ -103,9 +129,7 @@ def ingest_new_batches(spark: SparkSession, data_dir: str, initial_through: int
         initial_through = (bounds[0] + bounds[1]) // 2 if bounds[0] is not None else 0
     ingest(spark, raw.where(F.col("lote") <= initial_through), run_dir)
     ingest(spark, raw, run_dir)
-    # Folder names alone would give the batch number a narrower type.
-    schema = load_core(raw, keep=("lote",)).rows.schema
-    return spark.read.schema(schema).parquet(f"{run_dir}/cohort")
+    return loaded_cohort(spark, run_dir)
 
 
 def retrain_with_fixes_delta(spark: SparkSession, data_dir: str) -> DataFrame:

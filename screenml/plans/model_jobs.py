@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from screenml.functions.columns import clean_site, present
 from screenml.operators import metrics as M
+from screenml.operators.calibration import calibrate, fit_calibration
 from screenml.operators.cohort import load_cohort
 from screenml.operators.model import (
     feature_importance as importance_of,
@@ -141,6 +142,14 @@ def calibration_by_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calibrated_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree's diabetes probability for every validation row, and what it means by the shares observed on test rows."""
+    run = model_run(spark, data_dir, "calibrated_risk")
+    scored = run.scored().select(RECORD_ID, "split", F.col("p1").alias("p_diabetes"), LABEL)
+    curve = fit_calibration(scored.where("split = 'test'"), "p_diabetes", F.col(LABEL) == 1)
+    return calibrate(curve, scored.where("split = 'validation'"), "p_diabetes").select(RECORD_ID, "p_diabetes", "calibrated")
+
+
 def roc_auc_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC of the probability of code 1 on the validation split."""
     scored = _validation_scored(spark, data_dir, "roc_auc_validation")

@@ -41,7 +41,27 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, sf001, scratch_dir, mo
     monkeypatch.setattr(load_jobs, "load_batches", load)
     ingest(spark, raw, scratch_dir, batches_per_commit=50)
     assert ingest(spark, raw, scratch_dir) == 0
-    assert same_rows(spark.read.parquet(f"{scratch_dir}/cohort"), expected)
+    assert same_rows(load_jobs.loaded_cohort(spark, scratch_dir), expected)
+    assert same_rows(load_jobs.loaded_quarantine(spark, scratch_dir).select("id_registro", "lote"),
+                     load_core(raw, keep=("lote",)).quarantine.select("id_registro", "lote"))
+
+
+def test_a_load_counts_once_it_is_recorded(spark, sf001, scratch_dir, monkeypatch):
+    raw = tables.screenings(spark, sf001)
+
+    def stopped(*args):
+        raise InterruptedError
+
+    record = load_jobs.record_load
+    monkeypatch.setattr(load_jobs, "record_load", stopped)
+    with pytest.raises(InterruptedError):
+        ingest(spark, raw, scratch_dir)
+    assert load_jobs.loaded_cohort(spark, scratch_dir).count() == 0
+    monkeypatch.setattr(load_jobs, "record_load", record)
+    assert ingest(spark, raw, scratch_dir) == raw.select("lote").distinct().count()
+    # One folder for each load, however many batches it has, and one of the stopped load.
+    assert len([f for f in os.listdir(f"{scratch_dir}/cohort") if f.startswith("load=")]) == 2
+    assert same_rows(load_jobs.loaded_cohort(spark, scratch_dir), load_core(raw, keep=("lote",)).rows)
 
 
 def test_partitioned_rewrite_keeps_other_years(spark, sf001, scratch_dir):

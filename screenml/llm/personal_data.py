@@ -84,7 +84,7 @@ PHONES = {
 IDENTITIES = ["###-##-####", "###-##-####"]
 #: Numbers that are nobody's.
 NOBODYS = ["2024-01-15 ##", "202401########", "20## 01 15 ####", "2019-11-## 10", "#0 #0 #0 #0 #0", "# # # # # # # # #", "978-#-##-######-#", "979-##-####-###-#",
-           "#00 #00 #000", "#0 000 000 000", "#00#00#00#00#00", "################", "#################", "###.#######", "##.########", "###.#########"]
+           "#00 #00 #000", "#0 000 000 000", "#00#00#00#00#00", "################", "#################", "0###############", "00##############", "0################", "0### #### #### ####", "#### #### #### ####", "###.#######", "##.########", "###.#########"]
 #: Text that the looser patterns take for addresses.
 NO_ADDRESSES = ["lunch @ noon. Then", "tickets @ 5.50", "2 @ 1.5", "open @ 12. Bring", "look (at) 3.5", "dinner @ eight. We", "look at one dot in", "stop at every dot on",
                 "sold @ 17.25", "meet @ home. Later"]

@@ -30,11 +30,13 @@ def position_ok() -> Column:
 def classify_fixes(fixes: DataFrame, raw: DataFrame) -> DataFrame:
     """Each distinct fix with ``reason``: null when valid, else bad_position or unknown_record.
 
-    The record check is a left join against the distinct record ids of the
-    raw table, which are aggregated per id before the join.
+    Only record ids that some fix names take part in the join, so where the
+    fixes are few enough to broadcast, no other id of the raw table is shuffled.
     """
-    ids = raw.select(F.col(RECORD_ID).alias("_id")).distinct().withColumn("_known", F.lit(True))
-    joined = fixes.join(ids, fixes[RECORD_ID] == ids["_id"], "left")
+    ids = raw.select(F.col(RECORD_ID).alias("_id"))
+    named = fixes.select(F.col(RECORD_ID).alias("_named"))
+    known = ids.join(named, F.col("_id") == F.col("_named"), "left_semi").distinct().withColumn("_known", F.lit(True))
+    joined = fixes.join(known, fixes[RECORD_ID] == known["_id"], "left")
     reason = (F.when(~position_ok() | F.col("posicion").isNull(), F.lit("bad_position"))
               .when(F.col("_known").isNull(), F.lit("unknown_record")))
     return joined.select(*fixes.columns, reason.alias("reason"))
@@ -73,11 +75,13 @@ def apply_fix_maps(raw: DataFrame, maps: DataFrame) -> DataFrame:
 
 
 def apply_fixes(raw: DataFrame, fixes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(corrected raw table, rejected fixes with reasons)."""
-    classified = classify_fixes(distinct_fixes(fixes), raw)
-    valid = classified.where(F.col("reason").isNull()).drop("reason")
-    rejects = classified.where(F.col("reason").isNotNull())
-    return apply_fix_maps(raw, fix_maps(winning_fixes(valid))), rejects
+    """(corrected raw table, rejected fixes with reasons).
+
+    Fixes of unknown records meet no row, so the merge needs no check of them.
+    """
+    fixes = distinct_fixes(fixes)
+    rejects = classify_fixes(fixes, raw).where(F.col("reason").isNotNull())
+    return apply_fix_maps(raw, fix_maps(winning_fixes(fixes.where(position_ok())))), rejects
 
 
 def fix_conflicts(fixes: DataFrame) -> DataFrame:

@@ -76,29 +76,43 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col(RECORD_ID)), F.lit(buckets)).cast("int")
 
 
+def _store_by_bucket(spark: SparkSession, raw: DataFrame, out: str, rows_per_bucket: int) -> tuple[int, str, str]:
+    """Number of buckets and the folders of the base and the corrected table, both written on the first call."""
+    marker = f"{out}/_base_written"
+    if not T.table_exists(spark, marker):
+        # Fresh folders, so that what an interrupted first run left is neither read nor removed.
+        run, buckets = uuid.uuid4().hex, max(16, raw.count() // rows_per_bucket)
+        base, corrected = f"{out}/base/{run}", f"{out}/corrected/{run}"
+        raw.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(base)
+        spark.read.parquet(base).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(corrected)
+        (spark.createDataFrame([(buckets, base, corrected)], "buckets int, base string, corrected string")
+         .write.mode("append").parquet(marker))
+    return tuple(spark.read.parquet(marker).select("buckets", "base", "corrected").first())
+
+
+def _buckets_of(fixes: DataFrame, buckets: int) -> list[int]:
+    return [r[0] for r in fixes.select(_bucket(buckets)).distinct().collect()]
+
+
 def stream_record_fixes_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               rows_per_bucket: int = 250_000) -> DataFrame:
     """Upsert corrections into a corrected copy of the screenings as they arrive.
 
-    The corrected table is partitioned by a hash bucket of the record id. Each
-    micro-batch logs its valid winners and new rejects, then rewrites only the
-    buckets its fixes touch, from the base table and every logged winner of
-    those buckets, so arrival order never changes the result.
+    The screenings are stored once by a hash bucket of the record id, as they
+    are and corrected. Each micro-batch reads only the buckets that its fixes
+    name, logs its valid winners and new rejects, and rewrites the corrected
+    buckets from the stored ones and every logged winner, so arrival order never
+    changes the result. An interrupted rewrite is repeated from the stored rows.
     """
     out = _out(spark, "stream_record_fixes_merge", out_dir)
-    raw = T.screenings(spark, data_dir)
-    marker = f"{out}/_base_written"
-    if not T.table_exists(spark, marker):
-        # A fresh folder, so that what an interrupted first run left is neither read nor removed.
-        buckets, corrected = max(16, raw.count() // rows_per_bucket), f"{out}/corrected/{uuid.uuid4().hex}"
-        raw.withColumn("bucket", _bucket(buckets)).write.partitionBy("bucket").parquet(corrected)
-        spark.createDataFrame([(buckets, corrected)], "buckets int, path string").write.mode("append").parquet(marker)
-    buckets, corrected = spark.read.parquet(marker).select("buckets", "path").first()
-    base = raw.withColumn("bucket", _bucket(buckets))
+    buckets, base, corrected = _store_by_bucket(spark, T.screenings(spark, data_dir), out, rows_per_bucket)
+    stored = spark.read.parquet(base)
     source = read_stream(spark, data_dir, "record_fixes", T.RECORD_FIXES_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = X.classify_fixes(X.distinct_fixes(batch), base).persist()
+        fixes = X.distinct_fixes(batch).persist()
+        named = stored.where(F.col("bucket").isin(_buckets_of(fixes.where(X.position_ok()), buckets)))
+        classified = X.classify_fixes(fixes, named).persist()
         rejected = classified.where(F.col("reason").isNotNull())
         if T.table_exists(spark, f"{out}/rejects"):  # a fix that was delivered again is known already
             earlier = spark.read.parquet(f"{out}/rejects").where(F.col("batch_id") < batch_id)
@@ -107,14 +121,15 @@ def stream_record_fixes_merge(spark: SparkSession, data_dir: str, out_dir: str |
         valid = classified.where(F.col("reason").isNull()).drop("reason")
         write_batch(X.winning_fixes(valid).withColumn("bucket", _bucket(buckets)),
                     f"{out}/winners", batch_id)
-        touched = [r["bucket"] for r in valid.select(_bucket(buckets).alias("bucket")).distinct().collect()]
+        touched = _buckets_of(valid, buckets)
         classified.unpersist()
+        fixes.unpersist()
         if not touched:
             return
         winners = spark.read.parquet(f"{out}/winners").where(F.col("bucket").isin(touched))
-        merged = X.apply_fix_maps(base.where(F.col("bucket").isin(touched)),
+        merged = X.apply_fix_maps(stored.where(F.col("bucket").isin(touched)),
                                   X.fix_maps(X.winning_fixes(winners.drop("bucket", "batch_id"))))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(corrected))
 
     run_until_caught_up(source, process, f"{out}/_checkpoint", "record_fixes_merge")

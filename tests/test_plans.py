@@ -38,3 +38,39 @@ def test_scoring_stays_in_the_jvm(spark, sf001):
     plan = plan_text(score(model, rows))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Exchange" not in plan
+
+
+def test_few_fixes_shuffle_no_other_records(spark, sf001):
+    from screenml.operators.fixes import apply_fixes
+
+    corrected, rejects = apply_fixes(tables.screenings(spark, sf001), tables.record_fixes(spark, sf001))
+    # The screenings meet the fixes where they are: no exchange lies between their scan and the join.
+    for df, join in ((corrected, "LeftOuter"), (rejects, "LeftSemi")):
+        lines = plan_text(df).split("\n")
+        scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "screenings.parquet" in line)
+        above = next(line for line in reversed(lines[:scan]) if "Exchange" in line or "Join" in line)
+        assert "BroadcastHashJoin" in above and join in above
+
+
+def test_streamed_fixes_read_only_their_buckets(spark, sf001, scratch_dir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from screenml.operators import fixes as X
+    from screenml.streaming import jobs
+
+    plans = []
+    classify, apply_maps = X.classify_fixes, X.apply_fix_maps
+    monkeypatch.setattr(X, "classify_fixes", lambda fixes, raw: (plans.append(plan_text(raw)), classify(fixes, raw))[1])
+    monkeypatch.setattr(X, "apply_fix_maps", lambda raw, maps: (plans.append(plan_text(raw)), apply_maps(raw, maps))[1])
+    landing = f"{scratch_dir}/landing"
+    tables.screenings(spark, sf001).write.parquet(f"{landing}/screenings.parquet")
+    record = tables.screenings(spark, sf001).first()["id_registro"]
+    one = tables.record_fixes(spark, sf001).limit(1).withColumns({"id_registro": F.lit(record), "posicion": F.lit(0), "valor": F.lit("44")})
+    one.write.parquet(f"{landing}/record_fixes.parquet")
+    fixed = jobs.stream_record_fixes_merge(spark, landing)
+    assert {r["edad"] for r in fixed.where(F.col("id_registro") == record).collect()} == {"44"}
+    assert fixed.count() == tables.screenings(spark, sf001).count()
+    assert len(plans) == 2
+    for plan in plans:
+        filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+        assert "bucket" in filters

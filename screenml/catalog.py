@@ -64,6 +64,7 @@ JOBS = {
     "next_visit_onset": patient_jobs.next_visit_onset,
     "deidentified_cohort": patient_jobs.deidentified_cohort,
     "diabetes_free_survival": patient_jobs.diabetes_free_survival,
+    "same_patient_links": patient_jobs.same_patient_links,
     "prevalence_by_site": report_jobs.prevalence_by_site,
     "prevalence_rollup_region_zone": report_jobs.prevalence_rollup_region_zone,
     "prevalence_by_year": report_jobs.prevalence_by_year,

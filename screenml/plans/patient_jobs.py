@@ -7,7 +7,8 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenml.functions.columns import clean_site, visit_date
+from screenml.functions.columns import clean_site, strict_double, visit_date
+from screenml.operators import linkage
 from screenml.operators.model import fit_tree, load_model, save_model, score
 from screenml.operators.split import assign_split
 from screenml.operators.survival import survival_curve
@@ -89,6 +90,33 @@ def diabetes_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival_curve(matched, "sede")
 
 
+# ---------------------------------------------------------------- one patient, two ids
+
+
+#: What two entries of one examination are compared by.
+EXAM_FIELDS = ("edad", "genero", "glicemia", "colesterol_total", "trigliceridos", "t_sistolica", "t_diastolica",
+               "peso", "talla", "perimetro_abdominal")
+#: Entries are compared if they agree on all fields of one of these lines, so that one wrong value hides no pair.
+EXAM_BLOCKS = (("glicemia", "colesterol_total"), ("trigliceridos", "peso"), ("t_sistolica", "perimetro_abdominal", "talla"))
+
+
+def linked_patients(spark: SparkSession, screenings: DataFrame, least: float = 0.95) -> DataFrame:
+    """Patient ids in ``screenings`` that are likely one person: ``id_paciente``, the smaller id ``same_as``, and the evidence."""
+    run_dir = new_run_dir(spark, "same_patient_links")
+    day_and_site = ("day", "site")
+    exams = screenings.select(PATIENT_ID, visit_date("fecha_consulta").alias("day"), clean_site("sede").alias("site"),
+                              *[strict_double(f).alias(f) for f in EXAM_FIELDS]).distinct()
+    exams = write_table(exams.where(F.col("day").isNotNull() & F.col("site").isNotNull()), f"{run_dir}/exams")
+    pairs = write_table(linkage.candidate_pairs(exams, PATIENT_ID, day_and_site, EXAM_FIELDS, EXAM_BLOCKS), f"{run_dir}/pairs")
+    weights = linkage.learn_weights(pairs, exams, day_and_site, EXAM_FIELDS)
+    return linkage.likely_same(pairs, weights, least).select(F.col("b").alias(PATIENT_ID), F.col("a").alias("same_as"), "exams", "probability")
+
+
+def same_patient_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients who are registered under two ids, told by examinations entered under both."""
+    return linked_patients(spark, tables.screenings(spark, data_dir))
+
+
 # ---------------------------------------------------------------- sharing without identities
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from screenml.operators.records import first_received, first_received_rows, split_by_key
+from screenml.plans import raw_jobs
 from screenml.sources import tables
 from tests.test_plans import plan_text
 
@@ -27,3 +28,8 @@ def test_single_rows_stay_where_they_are(spark, sf001):
         hit, rest = split_by_key(raw, hashes, most=few)
         assert hit.count() + rest.count() == raw.count() and hit.count() >= 3
         assert join in plan_text(rest)
+
+
+def test_ids_that_occur_once_take_no_part_in_distinct_counts(spark, sf001):
+    plan = plan_text(raw_jobs.duplicate_records_report(spark, sf001))
+    assert "Expand" in plan and "LeftSemi" in plan

@@ -121,10 +121,13 @@ def read_positional_csv(
     return bind_raw(df)
 
 
-def write_positional_csv(raw: DataFrame, path: str, encoding: str = "UTF-8") -> None:
-    """Export the 45 text fields in order, with a header, as ``read_positional_csv`` reads them."""
+def write_positional_csv(raw: DataFrame, path: str, encoding: str = "UTF-8", rows_per_file: int = 100_000) -> None:
+    """Export the 45 text fields in order, with a header, as ``read_positional_csv`` reads them.
+
+    Files stay small, as one task reads a whole file whose fields may hold line breaks.
+    """
     (raw.select(*RAW_FIELDS).write.option("header", True).option("encoding", encoding)
-     .option("quoteAll", True).option("escape", '"').option("nullValue", "").option("emptyValue", "")
+     .option("maxRecordsPerFile", rows_per_file).option("quoteAll", True).option("escape", '"').option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 

@@ -113,3 +113,10 @@ def test_jobs_use_a_saved_model(spark, sf001, monkeypatch):
     monkeypatch.setattr(common, "fit_tree", fitted)
     assert same_rows(model_jobs.validate_model(spark, sf001, saved), expected[0])
     assert same_rows(request_jobs.score_requests_batch(spark, sf001, saved), expected[1])
+
+
+def test_exports_are_cut_into_files_for_many_tasks(spark, sf001, scratch_dir):
+    raw = tables.screenings(spark, sf001).coalesce(1)
+    tables.write_positional_csv(raw, f"{scratch_dir}/export", rows_per_file=500)
+    back = tables.read_positional_csv(spark, f"{scratch_dir}/export")
+    assert len(back.inputFiles()) == -(-raw.count() // 500) and back.count() == raw.count()
